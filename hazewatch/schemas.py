@@ -28,8 +28,26 @@ class TableSpec:
         return [c for c in self.columns if c not in self.key]
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat struct from ``"name type, name type"`` with the types listed above.
+
+    Built without a Spark session so schemas exist at import time.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name.strip("`"), _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 # Measurements confirmed by grid managers; key (id, af_id).
