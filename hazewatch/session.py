@@ -62,6 +62,21 @@ def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return None if best is None else f"{table_dir.rstrip('/')}/{best}"
 
 
+def committed_versions(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
+    """``(number, path)`` of every committed ``<prefix>N`` sub-folder, in ascending order."""
+    root, fs = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append((int(name[len(prefix):]), f"{table_dir.rstrip('/')}/{name}"))
+    return sorted(out)
+
+
 def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = latest_version_path(spark, table_dir)
     return None if path is None else spark.read.parquet(path)
