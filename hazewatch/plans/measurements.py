@@ -111,23 +111,41 @@ def statistics_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Arrival-time slice used to split one key's records across tasks: one minute.
+ARRIVAL_SLICE_US = 60_000_000
+
+
 def late_changes(changes: DataFrame) -> DataFrame:
     """Records that arrived after a later record (higher seq) of the same key.
 
-    Per key, records are ordered by arrival; the running maximum seq over strictly
-    earlier arrivals, when above a record's own seq, names the record that overtook it.
+    For each record, the highest seq among the key's strictly earlier arrivals names the
+    record that overtook it, when above the record's own seq. So that a key with a huge
+    number of records is not ordered in one task, arrivals are cut into one-minute
+    slices: a map-side-combined aggregate gives each slice's highest record, a running
+    maximum over a key's slices (one row per slice) carries everything that arrived in
+    earlier slices, and a running maximum inside each (key, slice) covers the rest.
     """
     keyed = (
         signed_images(distinct_changes(changes), KEY, carry=("seq", "op", "ingested_at"))
-        .select("seq", "op", "ingested_at", *KEY)
+        .select("seq", "op", *KEY, F.unix_micros("ingested_at").alias("_arrived"))
         .dropDuplicates(["seq", *KEY])
-        .withColumn("_arrived", F.unix_micros("ingested_at"))
+        .withColumn("_slice", F.floor(F.col("_arrived") / F.lit(ARRIVAL_SLICE_US)))
     )
-    earlier = Window.partitionBy(*KEY).orderBy("_arrived").rangeBetween(Window.unboundedPreceding, -1)
-    ahead = keyed.withColumn(
-        "_ahead", F.max_by(F.struct("seq", "_arrived"), F.col("seq")).over(earlier)
+    record = F.struct("seq", "_arrived")
+    slices = keyed.groupBy(*KEY, "_slice").agg(F.max_by(record, F.col("seq")).alias("_top"))
+    earlier_slices = Window.partitionBy(*KEY).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(*KEY, "_slice", F.max_by("_top", F.col("_top.seq")).over(earlier_slices).alias("_carried"))
+    earlier_in_slice = Window.partitionBy(*KEY, "_slice").orderBy("_arrived").rangeBetween(Window.unboundedPreceding, -1)
+    inside = keyed.withColumn("_inside", F.max_by(record, F.col("seq")).over(earlier_in_slice))
+    both = inside.join(carried, [*KEY, "_slice"])
+    ahead = (
+        F.when(F.col("_carried").isNull(), F.col("_inside"))
+        .when(F.col("_inside").isNull(), F.col("_carried"))
+        .when(F.col("_inside.seq") >= F.col("_carried.seq"), F.col("_inside"))
+        .otherwise(F.col("_carried"))
     )
-    return ahead.where(F.col("_ahead.seq") > F.col("seq")).select(
+    found = both.withColumn("_ahead", ahead)
+    return found.where(F.col("_ahead.seq") > F.col("seq")).select(
         "seq",
         "op",
         *KEY,
