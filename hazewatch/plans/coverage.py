@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazewatch.operators.aggregates import rounded_rate
 from hazewatch.operators.delta import state_transitions
+from hazewatch.operators.running import ordered_scan, with_previous
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import DISTRICT, GRID_AREA
@@ -112,29 +113,19 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
         .groupBy("seq")
         .agg(F.sum("cd").alias("covered_delta"))
     )
-    positions = (
-        d_signed.select("seq").unionByName(a_signed.select("seq"))
-        .unionByName(distinct_changes(district_changes).select("seq"))
-        .unionByName(distinct_changes(area_changes).select("seq"))
-        .distinct()
-    )
-    steps = positions.join(total_delta, "seq", "left").join(covered_delta, "seq", "left")
-    # A single ordered pass over the positions of two small, fixed-size tables.
-    ordered = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = steps.select(
+    positions = district_changes.select("seq").unionByName(area_changes.select("seq")).distinct()
+    steps = positions.join(total_delta, "seq", "left").join(covered_delta, "seq", "left").select(
         "seq",
-        F.sum(F.coalesce("covered_delta", F.lit(0))).over(ordered).alias("covered"),
-        F.sum(F.coalesce("total_delta", F.lit(0))).over(ordered).alias("total"),
+        F.coalesce("covered_delta", F.lit(0)).alias("covered"),
+        F.coalesce("total_delta", F.lit(0)).alias("total"),
     )
-    rated = running.select("seq", rounded_rate(F.col("covered"), F.col("total")).alias("coverage_rate"))
-    prev = F.lag("coverage_rate").over(Window.orderBy("seq"))
-    return rated.select(
-        "seq",
-        "coverage_rate",
-        F.when(F.row_number().over(Window.orderBy("seq")) == 1, F.lit(True))
-        .otherwise(~F.col("coverage_rate").eqNullSafe(prev))
-        .alias("changed"),
+    running = ordered_scan(steps, "seq", ["covered", "total"])
+    rated = running.select(
+        "seq", "_slice", rounded_rate(F.col("covered_run"), F.col("total_run")).alias("coverage_rate")
     )
+    flagged = with_previous(rated, "seq", "coverage_rate")
+    changed = F.col("_first") | ~F.col("coverage_rate").eqNullSafe(F.col("coverage_rate_prev"))
+    return flagged.select("seq", "coverage_rate", changed.alias("changed"))
 
 
 def grid_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
