@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazewatch.operators.aggregates import rounded_rate
 from hazewatch.operators.delta import state_transitions
-from hazewatch.operators.running import ordered_scan, with_previous
+from hazewatch.operators.running import previous_values, running_sums, slice_boundaries, slice_of
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import DISTRICT, GRID_AREA
@@ -76,8 +76,10 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
     """
     d_signed = signed_images(distinct_changes(district_changes), ["id", "district_id"], carry=("seq",))
     a_signed = signed_images(distinct_changes(area_changes), ["id", "district_id"], carry=("seq",))
-    d_tr = state_transitions(d_signed, ["id"], ["district_id"])
-    a_tr = state_transitions(a_signed, ["id"], ["district_id"])
+    positions = district_changes.select("seq").unionByName(area_changes.select("seq")).distinct()
+    bounds = slice_boundaries(positions, "seq")
+    d_tr = state_transitions(d_signed, ["id"], ["district_id"], bounds)
+    a_tr = state_transitions(a_signed, ["id"], ["district_id"], bounds)
 
     def code_deltas(tr: DataFrame, kind: str) -> DataFrame:
         return tr.select(
@@ -104,26 +106,27 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
             F.sum(F.when(F.col("kind") == "area", F.col("d")).otherwise(0)).alias("da"),
         )
     )
-    run = Window.partitionBy("code").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    by_code = Window.partitionBy("code").orderBy("seq")
-    covered_now = (F.sum("dd").over(run) > 0) & (F.sum("da").over(run) > 0)
-    flags = per_code.select("code", "seq", covered_now.cast("int").alias("c"))
+    per_code = per_code.withColumn("_slice", slice_of("seq", bounds))
+    counts = running_sums(per_code, "seq", ["dd", "da"], partition_by=["code"])
+    flags = counts.select(
+        "code", "seq", "_slice", ((F.col("dd_run") > 0) & (F.col("da_run") > 0)).cast("int").alias("c")
+    )
     covered_delta = (
-        flags.select("seq", (F.col("c") - F.coalesce(F.lag("c").over(by_code), F.lit(0))).alias("cd"))
+        previous_values(flags, "seq", ["c"], partition_by=["code"])
+        .select("seq", (F.col("c") - F.coalesce(F.col("c_prev"), F.lit(0))).alias("cd"))
         .groupBy("seq")
         .agg(F.sum("cd").alias("covered_delta"))
     )
-    positions = district_changes.select("seq").unionByName(area_changes.select("seq")).distinct()
     steps = positions.join(total_delta, "seq", "left").join(covered_delta, "seq", "left").select(
         "seq",
         F.coalesce("covered_delta", F.lit(0)).alias("covered"),
         F.coalesce("total_delta", F.lit(0)).alias("total"),
     )
-    running = ordered_scan(steps, "seq", ["covered", "total"])
+    running = running_sums(steps.withColumn("_slice", slice_of("seq", bounds)), "seq", ["covered", "total"])
     rated = running.select(
         "seq", "_slice", rounded_rate(F.col("covered_run"), F.col("total_run")).alias("coverage_rate")
     )
-    flagged = with_previous(rated, "seq", "coverage_rate")
+    flagged = previous_values(rated, "seq", ["coverage_rate"])
     changed = F.col("_first") | ~F.col("coverage_rate").eqNullSafe(F.col("coverage_rate_prev"))
     return flagged.select("seq", "coverage_rate", changed.alias("changed"))
 
