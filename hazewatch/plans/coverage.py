@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazewatch.operators.aggregates import rounded_rate
 from hazewatch.operators.delta import state_transitions
-from hazewatch.operators.running import previous_values, running_sums, slice_boundaries, slice_of
+from hazewatch.operators.running import ROWS_PER_SLICE, running_sums, slice_boundaries
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import DISTRICT, GRID_AREA
@@ -67,7 +67,9 @@ def uncovered_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> DataFrame:
+def coverage_history(
+    district_changes: DataFrame, area_changes: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
     """The coverage rate after every distinct change of either log, in log order.
 
     Each row's state before and after its change gives per-code deltas of district rows
@@ -77,7 +79,7 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
     d_signed = signed_images(distinct_changes(district_changes), ["id", "district_id"], carry=("seq",))
     a_signed = signed_images(distinct_changes(area_changes), ["id", "district_id"], carry=("seq",))
     positions = district_changes.select("seq").unionByName(area_changes.select("seq")).distinct()
-    bounds = slice_boundaries(positions, "seq")
+    bounds = slice_boundaries(positions, "seq", rows_per_slice)
     d_tr = state_transitions(d_signed, ["id"], ["district_id"], bounds)
     a_tr = state_transitions(a_signed, ["id"], ["district_id"], bounds)
 
@@ -106,14 +108,13 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
             F.sum(F.when(F.col("kind") == "area", F.col("d")).otherwise(0)).alias("da"),
         )
     )
-    per_code = per_code.withColumn("_slice", slice_of("seq", bounds))
-    counts = running_sums(per_code, "seq", ["dd", "da"], partition_by=["code"])
-    flags = counts.select(
-        "code", "seq", "_slice", ((F.col("dd_run") > 0) & (F.col("da_run") > 0)).cast("int").alias("c")
-    )
+    # The state before a position follows from the running sums minus that position's
+    # own change, so no second ordered pass is needed.
+    counts = running_sums(per_code, "seq", ["dd", "da"], partition_by=["code"], boundaries=bounds)
+    covered_after = (F.col("dd_run") > 0) & (F.col("da_run") > 0)
+    covered_before = ((F.col("dd_run") - F.col("dd")) > 0) & ((F.col("da_run") - F.col("da")) > 0)
     covered_delta = (
-        previous_values(flags, "seq", ["c"], partition_by=["code"])
-        .select("seq", (F.col("c") - F.coalesce(F.col("c_prev"), F.lit(0))).alias("cd"))
+        counts.select("seq", (covered_after.cast("int") - covered_before.cast("int")).alias("cd"))
         .groupBy("seq")
         .agg(F.sum("cd").alias("covered_delta"))
     )
@@ -121,14 +122,13 @@ def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> Da
         "seq",
         F.coalesce("covered_delta", F.lit(0)).alias("covered"),
         F.coalesce("total_delta", F.lit(0)).alias("total"),
+        F.lit(1).alias("step"),
     )
-    running = running_sums(steps.withColumn("_slice", slice_of("seq", bounds)), "seq", ["covered", "total"])
-    rated = running.select(
-        "seq", "_slice", rounded_rate(F.col("covered_run"), F.col("total_run")).alias("coverage_rate")
-    )
-    flagged = previous_values(rated, "seq", ["coverage_rate"])
-    changed = F.col("_first") | ~F.col("coverage_rate").eqNullSafe(F.col("coverage_rate_prev"))
-    return flagged.select("seq", "coverage_rate", changed.alias("changed"))
+    running = running_sums(steps, "seq", ["covered", "total", "step"], boundaries=bounds)
+    rate_after = rounded_rate(F.col("covered_run"), F.col("total_run"))
+    rate_before = rounded_rate(F.col("covered_run") - F.col("covered"), F.col("total_run") - F.col("total"))
+    changed = (F.col("step_run") == 1) | ~rate_after.eqNullSafe(rate_before)
+    return running.select("seq", rate_after.alias("coverage_rate"), changed.alias("changed"))
 
 
 def grid_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,9 @@ def rate(districts, areas):
     return (Decimal(covered * 100) / Decimal(total)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 500])
 @pytest.mark.parametrize("name", FOLDERS)
-def test_coverage_history_matches_replay(spark, name):
+def test_coverage_history_matches_replay(spark, name, rows_per_slice):
     data_dir = folder(name)
     d_recs = [("d", r) for r in records(data_dir, tables.DISTRICT_CHANGES)]
     a_recs = [("a", r) for r in records(data_dir, tables.GRID_AREA_CHANGES)]
@@ -62,6 +63,7 @@ def test_coverage_history_matches_replay(spark, name):
     got = coverage_history(
         tables.read_table(spark, data_dir, tables.DISTRICT_CHANGES),
         tables.read_table(spark, data_dir, tables.GRID_AREA_CHANGES),
+        rows_per_slice,
     ).collect()
     assert {r.seq: (r.coverage_rate, r.changed) for r in got} == expected
 
@@ -84,8 +86,9 @@ def means(rows, as_of):
     return out
 
 
+@pytest.mark.parametrize("rows_per_slice", [1_000_000, 500])
 @pytest.mark.parametrize("name", FOLDERS)
-def test_average_history_matches_replay(spark, name):
+def test_average_history_matches_replay(spark, name, rows_per_slice):
     data_dir = folder(name)
     as_of = dt.date(2026, 3, 31)
     snap_rows = pq.read_table(os.path.join(data_dir, "statistics_snapshot.parquet")).to_pylist()
@@ -111,5 +114,6 @@ def test_average_history_matches_replay(spark, name):
         tables.read_table(spark, data_dir, tables.STATISTICS_SNAPSHOT),
         tables.read_table(spark, data_dir, tables.STATISTICS_CHANGES),
         as_of,
+        rows_per_slice,
     ).collect()
     assert {tuple(r) for r in got} == expected
