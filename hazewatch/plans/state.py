@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazewatch.operators.changelog import current_rows, latest_by_key, signed_images
 from hazewatch.schemas import BAND, DISTRICT, GRID_AREA, MEASUREMENT
 from hazewatch.sources import tables
-from hazewatch.sources.snapshot import snapshot_position
+from hazewatch.sources.snapshot import snapshot_position_column
 
 MEASUREMENT_KEY = MEASUREMENT.key
 
@@ -30,7 +30,7 @@ def measurement_images(
     snapshot: DataFrame,
     changes: DataFrame,
     columns: Sequence[str] | None = None,
-    upto: int | None = None,
+    upto: int | Column | None = None,
 ) -> DataFrame:
     """Signed images of the snapshot (at its position) and of the later changes.
 
@@ -38,13 +38,10 @@ def measurement_images(
     ``upto`` keeps only changes with ``seq <= upto``.
     """
     cols = _with_key(columns, MEASUREMENT_KEY, MEASUREMENT.columns)
-    pos = snapshot_position(snapshot)
     snap = snapshot.select(
         F.col("snapshot_pos").alias("seq"), F.lit("r").alias("op"), F.lit(1).alias("weight"), *cols
     )
-    later = changes
-    if pos is not None:
-        later = later.where(F.col("seq") > F.lit(pos))
+    later = changes.where(F.col("seq") > snapshot_position_column(snapshot))
     if upto is not None:
         later = later.where(F.col("seq") <= F.lit(upto))
     return snap.unionByName(signed_images(later, cols))
@@ -54,7 +51,7 @@ def current_measurements(
     snapshot: DataFrame,
     changes: DataFrame,
     columns: Sequence[str] | None = None,
-    upto: int | None = None,
+    upto: int | Column | None = None,
 ) -> DataFrame:
     """One row per current measurement: the requested columns plus ``last_seq``.
 
@@ -82,7 +79,7 @@ def measurement_state(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def current_from_log(changes: DataFrame, spec, upto: int | None = None) -> DataFrame:
+def current_from_log(changes: DataFrame, spec, upto: int | Column | None = None) -> DataFrame:
     """Current rows of a keyed change log (all of it, or up to ``upto``) in declared order."""
     log = changes if upto is None else changes.where(F.col("seq") <= F.lit(upto))
     rows = current_rows(signed_images(log, spec.columns), spec.key)
@@ -97,13 +94,13 @@ def load_measurement_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def load_current_measurements(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, upto: int | None = None
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, upto: int | Column | None = None
 ) -> DataFrame:
     snapshot, changes = load_measurement_inputs(spark, data_dir)
     return current_measurements(snapshot, changes, columns, upto)
 
 
-def load_current_bands(spark: SparkSession, data_dir: str, upto: int | None = None) -> DataFrame:
+def load_current_bands(spark: SparkSession, data_dir: str, upto: int | Column | None = None) -> DataFrame:
     return current_from_log(tables.read_table(spark, data_dir, tables.AQI_LEVEL_CHANGES), BAND, upto)
 
 
@@ -115,7 +112,6 @@ def load_current_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_from_log(tables.read_table(spark, data_dir, tables.GRID_AREA_CHANGES), GRID_AREA)
 
 
-def median_seq(changes: DataFrame) -> int:
-    """Median log position of a change log (lower middle of the sorted distinct values)."""
-    row = changes.agg(F.percentile_approx("seq", 0.5, 1_000_000).alias("m")).first()
-    return int(row["m"])
+def median_seq(changes: DataFrame) -> Column:
+    """Median log position of a change log (the lower middle value), as a scalar subquery."""
+    return changes.agg(F.percentile_approx("seq", 0.5, 1_000_000).alias("m")).scalar()

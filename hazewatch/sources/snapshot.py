@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazewatch.schemas import MEASUREMENT, TableSpec
@@ -43,6 +43,19 @@ def statistics_snapshot_scan(snapshot: DataFrame, view_name: str | None = None)
     )
 
 
+# Position below every log position, standing in for an empty snapshot's position.
+BEFORE_ANY_POSITION = -(2**63)
+
+
+def snapshot_position_column(snapshot: DataFrame) -> Column:
+    """The snapshot's log position as a scalar subquery.
+
+    It stays lazy (no job when the plan is built) and still reaches the Parquet scan of
+    the change log as a pushed filter. An empty snapshot stands before every position.
+    """
+    return snapshot.agg(F.coalesce(F.max("snapshot_pos"), F.lit(BEFORE_ANY_POSITION)).alias("p")).scalar()
+
+
 def snapshot_position(snapshot: DataFrame) -> int | None:
     """The log position the snapshot is consistent with (one scalar, read from one column)."""
     row = snapshot.agg(F.max("snapshot_pos").alias("p")).first()
