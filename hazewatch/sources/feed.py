@@ -84,11 +84,16 @@ def quarantine_reason() -> Column:
 
 
 def quarantined_messages(feed: DataFrame) -> DataFrame:
-    """Every distinct message that cannot be read as a change, with its reason."""
-    parsed = parse_feed(distinct_messages(feed))
-    return parsed.select(
+    """Every distinct message that cannot be read as a change, with its reason.
+
+    Copies of a message are dropped after the bad ones are picked out, so only those
+    few travel through the shuffle.
+    """
+    parsed = parse_feed(feed)
+    bad = parsed.select(
         "msg_partition", "msg_offset", quarantine_reason().alias("reason"), "msg_value"
     ).where(F.col("reason").isNotNull())
+    return distinct_messages(bad)
 
 
 def decode_report(image: Column, zone: str = SERVER_ZONE) -> list[Column]:
@@ -113,8 +118,12 @@ def decode_report(image: Column, zone: str = SERVER_ZONE) -> list[Column]:
 def feed_changes(
     feed: DataFrame, database: str = FEEDBACK_DATABASE, table: str = FEEDBACK_TABLE
 ) -> DataFrame:
-    """Valid changes of one table as rows of message id, op, position and raw images."""
-    parsed = parse_feed(distinct_messages(feed)).where(is_valid_change(database, table))
+    """Valid changes of one table as rows of message id, op, position and raw images.
+
+    Copies of a message are kept: they carry the same change at the same position, so
+    every reduction by position absorbs them without a shuffle of the raw text.
+    """
+    parsed = parse_feed(feed).where(is_valid_change(database, table))
     return parsed.select(
         "msg_partition",
         "msg_offset",
