@@ -96,15 +96,16 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
     return distinct_messages(bad)
 
 
-def decode_report(image: Column, zone: str = SERVER_ZONE) -> list[Column]:
+def decode_report(image: Column | None = None, zone: str = SERVER_ZONE) -> list[Column]:
     """Decode a wire-format report image into the declared 16 columns.
 
     Dates arrive as days since 1970-01-01, times of day as microseconds after midnight,
     and the confirmation time as UTC ISO-8601 text shown here as wall clock of ``zone``.
+    Without ``image`` the wire fields are read as top-level columns.
     """
     out = []
     for f in REPORT.schema.fields:
-        c = image.getField(f.name)
+        c = F.col(f.name) if image is None else image.getField(f.name)
         if f.name in ("af_date", "assign_date"):
             c = F.date_from_unix_date(c)
         elif f.name in ("af_time", "assign_time"):
@@ -136,21 +137,34 @@ def feed_changes(
     )
 
 
-def feed_signed_images(changes: DataFrame, zone: str = SERVER_ZONE) -> DataFrame:
-    """Decoded report images with weight -1 (before) and +1 (after), one row per image."""
+def feed_images(changes: DataFrame) -> DataFrame:
+    """Raw (wire-format) report images with weight -1 (before) and +1 (after), one row
+    per image, with the message id, operation and binlog position."""
     images = F.filter(
         F.array(
             F.when(
                 F.col("before").isNotNull(),
-                F.struct(F.lit("before").alias("image"), F.lit(-1).alias("weight"), *decode_report(F.col("before"), zone)),
+                F.struct(F.lit("before").alias("image"), F.lit(-1).alias("weight"), F.col("before").alias("r")),
             ),
             F.when(
                 F.col("after").isNotNull(),
-                F.struct(F.lit("after").alias("image"), F.lit(1).alias("weight"), *decode_report(F.col("after"), zone)),
+                F.struct(F.lit("after").alias("image"), F.lit(1).alias("weight"), F.col("after").alias("r")),
             ),
         ),
         lambda x: x.isNotNull(),
     )
-    return changes.select(
-        "msg_partition", "msg_offset", "op", "file_no", "pos", "row_no", F.inline(images)
+    exploded = changes.select("msg_partition", "msg_offset", "op", "file_no", "pos", "row_no", F.inline(images))
+    return exploded.select(
+        "msg_partition", "msg_offset", "op", "file_no", "pos", "row_no", "image", "weight", "r.*"
     )
+
+
+def decode_images(images: DataFrame, zone: str = SERVER_ZONE) -> DataFrame:
+    """Replace the wire-format report fields of ``images`` with the decoded 16 columns."""
+    wire = set(REPORT.columns)
+    return images.select(*[c for c in images.columns if c not in wire], *decode_report(None, zone))
+
+
+def feed_signed_images(changes: DataFrame, zone: str = SERVER_ZONE) -> DataFrame:
+    """Decoded report images with weight -1 (before) and +1 (after), one row per image."""
+    return decode_images(feed_images(changes), zone)

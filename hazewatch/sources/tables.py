@@ -13,5 +13,14 @@ GRID_AREA_CHANGES = "grid_area_changes"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; the scan prunes columns and pushes filters."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``; the scan prunes columns and pushes filters.
+
+    A table stored as fewer splits than the session has cores (a single small file) is
+    dealt round-robin over the cores, so per-row work such as JSON parsing runs in
+    parallel. A large table has far more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
