@@ -32,36 +32,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_version(df: DataFrame, table_dir: str, mode_partition_by: list[str] | None = None) -> str:
+def write_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and return its path.
 
-    A version becomes visible to :func:`read_latest_version` only once Spark's job commit
-    has written its ``_SUCCESS`` marker, so readers switch from the old contents to the
-    new ones in one step and never see a half-written table.
+    A version counts as committed (:func:`committed_versions`, prefix ``v=``) only once
+    Spark's job commit has written its ``_SUCCESS`` marker, so readers that take the
+    newest committed version switch from the old contents to the new ones in one step and
+    never see a half-written table.
     """
     version = f"{table_dir.rstrip('/')}/v={time.time_ns():020d}"
-    writer = df.write.mode("errorifexists")
-    if mode_partition_by:
-        writer = writer.partitionBy(*mode_partition_by)
-    writer.parquet(version)
+    df.write.mode("errorifexists").parquet(version)
     return version
 
 
-def latest_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed version of a table, or None."""
-    root, fs = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    best = None
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker) and (best is None or name > best):
-                best = name
-    return None if best is None else f"{table_dir.rstrip('/')}/{best}"
-
-
 def committed_versions(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
     """``(number, path)`` of every committed ``<prefix>N`` sub-folder, in ascending order."""
     root, fs = _fs(spark, table_dir)
@@ -77,11 +60,6 @@ def committed_versions(spark: SparkSession, table_dir: str, prefix: str) -> list
     return sorted(out)
 
 
-def read_latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = latest_version_path(spark, table_dir)
-    return None if path is None else spark.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

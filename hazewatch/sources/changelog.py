@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazewatch.schemas import CHANGE_OPS, TableSpec
+from hazewatch.schemas import TableSpec
 
 
 def typed_changes(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -43,10 +43,6 @@ def select_source_table(changes: DataFrame, database: str, table: str) -> DataFr
     )
 
 
-def valid_op() -> Column:
-    return F.col("op").isin(*CHANGE_OPS)
-
-
 def missing_image(op: Column, before: Column, after: Column) -> Column:
     """True when a change lacks an image its operation needs."""
     return (op.isin("c", "r", "u") & after.isNull()) | (op.isin("u", "d") & before.isNull())
