@@ -183,3 +183,18 @@ def test_latest_by_key_through_delete_reinsert_and_key_change(spark):
     assert current == {1: "C", 3: "X"}
     latest = {r.id: (r.seq, r.weight) for r in latest_by_key(signed, ["id"]).collect()}
     assert latest[2] == (6, -1) and latest[4] == (9, -1)
+
+
+def test_source_table_selection_is_exact(spark):
+    from hazewatch.sources.changelog import select_source_table
+
+    # Made-up server-wide log records.
+    rows = [
+        (1, ("aq_ops", "statistics")),
+        (2, ("aq_ops_bak", "statistics")),
+        (3, ("aq_ops", "grid_member")),
+        (4, ("AQ_OPS", "statistics")),
+        (5, ("aq_ops", "statistics")),
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, source struct<db:string,`table`:string>")
+    assert [r.seq for r in select_source_table(df, "aq_ops", "statistics").orderBy("seq").collect()] == [1, 5]
