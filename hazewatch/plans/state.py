@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from hazewatch.operators.changelog import current_rows, latest_by_key, signed_images
 from hazewatch.schemas import BAND, DISTRICT, GRID_AREA, MEASUREMENT
 from hazewatch.sources import tables
-from hazewatch.sources.changelog import typed_changes
 from hazewatch.sources.snapshot import snapshot_position_column
 
 MEASUREMENT_KEY = MEASUREMENT.key
@@ -88,14 +87,11 @@ def current_from_log(changes: DataFrame, spec, upto: int | Column | None = None)
 
 
 def load_measurement_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The snapshot and the change log, cast to the declared measurement schema."""
-    snapshot = tables.read_table(spark, data_dir, tables.STATISTICS_SNAPSHOT)
-    typed_snapshot = snapshot.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in MEASUREMENT.schema.fields],
-        F.col("snapshot_pos").cast("bigint").alias("snapshot_pos"),
+    """The snapshot and the change log, read with the declared measurement schema."""
+    return (
+        tables.read_table(spark, data_dir, tables.STATISTICS_SNAPSHOT),
+        tables.read_table(spark, data_dir, tables.STATISTICS_CHANGES),
     )
-    changes = typed_changes(tables.read_table(spark, data_dir, tables.STATISTICS_CHANGES), MEASUREMENT)
-    return typed_snapshot, changes
 
 
 def load_current_measurements(
@@ -105,20 +101,16 @@ def load_current_measurements(
     return current_measurements(snapshot, changes, columns, upto)
 
 
-def _typed_log(spark: SparkSession, data_dir: str, name: str, spec) -> DataFrame:
-    return typed_changes(tables.read_table(spark, data_dir, name), spec)
-
-
 def load_current_bands(spark: SparkSession, data_dir: str, upto: int | Column | None = None) -> DataFrame:
-    return current_from_log(_typed_log(spark, data_dir, tables.AQI_LEVEL_CHANGES, BAND), BAND, upto)
+    return current_from_log(tables.read_table(spark, data_dir, tables.AQI_LEVEL_CHANGES), BAND, upto)
 
 
 def load_current_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_from_log(_typed_log(spark, data_dir, tables.DISTRICT_CHANGES, DISTRICT), DISTRICT)
+    return current_from_log(tables.read_table(spark, data_dir, tables.DISTRICT_CHANGES), DISTRICT)
 
 
 def load_current_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_from_log(_typed_log(spark, data_dir, tables.GRID_AREA_CHANGES, GRID_AREA), GRID_AREA)
+    return current_from_log(tables.read_table(spark, data_dir, tables.GRID_AREA_CHANGES), GRID_AREA)
 
 
 def median_seq(changes: DataFrame) -> Column:

@@ -1,9 +1,19 @@
-"""Named Parquet tables of a data folder."""
+"""Named Parquet tables of a data folder, read with their declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazewatch.schemas import (
+    BAND,
+    DISTRICT,
+    FEED_SCHEMA,
+    GRID_AREA,
+    MEASUREMENT,
+    SNAPSHOT_SCHEMA,
+    changelog_schema,
+)
+
 STATISTICS_CHANGES = "statistics_changes"
 STATISTICS_SNAPSHOT = "statistics_snapshot"
 FEEDBACK_FEED = "feedback_feed"
@@ -11,16 +21,43 @@ AQI_LEVEL_CHANGES = "aqi_level_changes"
 DISTRICT_CHANGES = "district_changes"
 GRID_AREA_CHANGES = "grid_area_changes"
 
+SCHEMAS = {
+    STATISTICS_CHANGES: changelog_schema(MEASUREMENT),
+    STATISTICS_SNAPSHOT: SNAPSHOT_SCHEMA,
+    FEEDBACK_FEED: FEED_SCHEMA,
+    AQI_LEVEL_CHANGES: changelog_schema(BAND),
+    DISTRICT_CHANGES: changelog_schema(DISTRICT),
+    GRID_AREA_CHANGES: changelog_schema(GRID_AREA),
+}
+
+# Tables up to this size that arrive as fewer files than cores are spread over the cores.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; the scan prunes columns and pushes filters.
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema (never inferred).
 
-    A table stored as fewer splits than the session has cores (a single small file) is
-    dealt round-robin over the cores, so per-row work such as JSON parsing runs in
-    parallel. A large table has far more splits than cores and is read as it is.
+    The scan prunes columns and pushes filters. A small table stored as fewer files than
+    the session has cores (one small file is read as one task) is dealt round-robin over
+    the cores, so per-row work such as JSON parsing runs in parallel; a large table has
+    splits enough and is read as it is.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    df = reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    files = df.inputFiles()
+    if len(files) < cores and _total_bytes(spark, files) <= SMALL_TABLE_BYTES:
         df = df.repartition(cores)
     return df
+
+
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total

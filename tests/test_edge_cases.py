@@ -198,3 +198,17 @@ def test_source_table_selection_is_exact(spark):
     ]
     df = spark.createDataFrame(rows, "seq bigint, source struct<db:string,`table`:string>")
     assert [r.seq for r in select_source_table(df, "aq_ops", "statistics").orderBy("seq").collect()] == [1, 5]
+
+
+def test_typed_changes_casts_images_to_declared_types(spark):
+    from hazewatch.sources.changelog import typed_changes
+
+    raw = spark.createDataFrame(
+        [(1, "c", 5, None, None, (7, "D7", "area 7"), None)],
+        "seq int, op string, ts_ms int, source struct<db:string>, before struct<id:int,district_id:string,area_name:string>, "
+        "after struct<id:int,district_id:string,area_name:string>, ingested_at timestamp",
+    )
+    typed = typed_changes(raw, GRID_AREA)
+    assert typed.schema["seq"].dataType.typeName() == "long"
+    assert typed.schema["after"].dataType == GRID_AREA.schema
+    assert typed.first().after.id == 7
