@@ -18,7 +18,7 @@ from hazewatch.operators.delta import state_transitions
 from hazewatch.operators.running import ROWS_PER_SLICE, running_sums, slice_boundaries
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
-from hazewatch.schemas import DISTRICT, GRID_AREA
+from hazewatch.schemas import DISTRICT
 from hazewatch.sources import tables
 from hazewatch.sources.changelog import distinct_changes
 
@@ -137,13 +137,3 @@ def grid_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_table(spark, data_dir, tables.GRID_AREA_CHANGES),
     )
 
-
-__all__ = [
-    "coverage_counts",
-    "grid_coverage",
-    "grid_coverage_of",
-    "city_grid_coverage",
-    "uncovered_districts",
-    "grid_coverage_history",
-    "GRID_AREA",
-]
