@@ -70,6 +70,16 @@ def utc_text_to_local(text: Column, zone: str = SERVER_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
+def instant_to_local(ts: Column, zone: str = SERVER_ZONE) -> Column:
+    """An instant (``timestamp``) as wall-clock time of ``zone`` (``timestamp_ntz``).
+
+    Applied per column, where a source stores instants; wall-clock columns stay as they
+    are.
+    """
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
+
+
 def epoch_millis_to_local_date(ms: Column, offset_hours: int = 8) -> Column:
     """Calendar date of an epoch-millisecond instant in a fixed UTC offset."""
     return F.date_from_unix_date(

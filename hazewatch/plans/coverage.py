@@ -18,7 +18,8 @@ from hazewatch.operators.delta import state_transitions
 from hazewatch.operators.running import ROWS_PER_SLICE, running_sums, slice_boundaries
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
-from hazewatch.schemas import DISTRICT
+from hazewatch.schemas import DISTRICT, GRID_COVERAGE_INDEX
+from hazewatch.sinks import insert_into
 from hazewatch.sources import tables
 from hazewatch.sources.changelog import distinct_changes
 
@@ -39,8 +40,12 @@ def coverage_counts(districts: DataFrame, areas: DataFrame, by: Sequence[str] =
 
 
 def grid_coverage_of(districts: DataFrame, areas: DataFrame) -> DataFrame:
+    """The single coverage document, keyed by the constant id '1' so that every
+    recomputation overwrites the same document."""
     counts = coverage_counts(districts, areas)
-    return counts.select(F.lit("1").alias("id"), rounded_rate(F.col("covered"), F.col("total")).alias("coverage_rate"))
+    return insert_into(
+        counts.select(F.lit("1"), rounded_rate(F.col("covered"), F.col("total"))), GRID_COVERAGE_INDEX
+    )
 
 
 def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

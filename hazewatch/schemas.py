@@ -131,6 +131,23 @@ FEED_RECORD = T.StructType(
     ]
 )
 
+# Declared columns of the three view indexes.
+LEVEL_DISTRIBUTION_INDEX = T.StructType(
+    [
+        T.StructField("aqi_id", T.LongType()),
+        T.StructField("chinese_explain", T.StringType()),
+        T.StructField("aqi_count", T.LongType()),
+        T.StructField("aqi_percentage", T.DoubleType()),
+    ]
+)
+PROVINCE_AVERAGES_INDEX = T.StructType(
+    [T.StructField("province_id", T.StringType())]
+    + [T.StructField(f"avg_{m}", T.DoubleType()) for m in ("so2_value", "co_value", "spm_value", "aqi")]
+)
+GRID_COVERAGE_INDEX = T.StructType(
+    [T.StructField("id", T.StringType()), T.StructField("coverage_rate", T.DecimalType(10, 4))]
+)
+
 CHANGE_OPS = ("c", "u", "d", "r")
 
 # Wall-clock zone of the operational database server.

@@ -212,3 +212,31 @@ def test_typed_changes_casts_images_to_declared_types(spark):
     assert typed.schema["seq"].dataType.typeName() == "long"
     assert typed.schema["after"].dataType == GRID_AREA.schema
     assert typed.first().after.id == 7
+
+
+def test_instant_to_local_is_independent_of_session_zone(spark):
+    from hazewatch.functions.columns import instant_to_local
+
+    df = spark.createDataFrame([("2026-03-05T16:30:00.5Z",)], "t string").select(
+        F.col("t").try_cast("timestamp").alias("ts")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(instant_to_local(F.col("ts")).alias("l")).first().l
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == dt.datetime(2026, 3, 6, 0, 30, 0, 500000)
+
+
+def test_insert_into_maps_by_position_and_casts(spark):
+    from pyspark.sql import types as PT
+
+    from hazewatch.sinks import insert_into
+
+    sink = PT.StructType([PT.StructField("id", PT.StringType()), PT.StructField("coverage_rate", PT.DecimalType(10, 4))])
+    out = insert_into(spark.createDataFrame([(1, 33.33)], "a int, b double"), sink)
+    assert out.columns == ["id", "coverage_rate"]
+    assert out.first().coverage_rate == Decimal("33.3300")
+    with pytest.raises(ValueError):
+        insert_into(spark.createDataFrame([(1,)], "a int"), sink)
