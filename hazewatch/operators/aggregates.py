@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def truncated_mean(total: Column, count: Column) -> Column:
     """Integer mean truncated toward zero, as double; null when nothing was counted.
 
-    The original views average integer columns in integer arithmetic: the mean of 1 and 2
+    The views average integer columns in integer arithmetic: the mean of 1 and 2
     is 1.0 and of -1 and -2 is -1.0.
     """
     whole = total.cast("bigint") - total.cast("bigint") % count.cast("bigint")
