@@ -34,17 +34,15 @@ def measurement_images(
 ) -> DataFrame:
     """Signed images of the snapshot (at its position) and of the later changes.
 
-    Columns: ``seq, op, weight`` and the requested measurement columns (key always).
+    Columns: ``seq, weight`` and the requested measurement columns (key always).
     ``upto`` keeps only changes with ``seq <= upto``.
     """
     cols = _with_key(columns, MEASUREMENT_KEY, MEASUREMENT.columns)
-    snap = snapshot.select(
-        F.col("snapshot_pos").alias("seq"), F.lit("r").alias("op"), F.lit(1).alias("weight"), *cols
-    )
+    snap = snapshot.select(F.col("snapshot_pos").alias("seq"), F.lit(1).alias("weight"), *cols)
     later = changes.where(F.col("seq") > snapshot_position_column(snapshot))
     if upto is not None:
         later = later.where(F.col("seq") <= F.lit(upto))
-    return snap.unionByName(signed_images(later, cols))
+    return snap.unionByName(signed_images(later, cols, carry=("seq",)))
 
 
 def current_measurements(
