@@ -222,8 +222,20 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     return per_seq.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def statistics_changes_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_changes(_changes(spark, data_dir))
+def passing_changes(changes: DataFrame, failures: DataFrame) -> DataFrame:
+    """The records of positions that broke no rule, for the jobs downstream."""
+    return changes.join(failures.select("seq"), "seq", "left_anti")
+
+
+def statistics_changes_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report the positions that break the log's rules and write their records to a
+    quarantine table; :func:`passing_changes` gives the rest."""
+    changes = _changes(spark, data_dir)
+    target = out_dir or work_dir(spark, "statistics_quarantine")
+    report = spark.read.parquet(write_version(validate_changes(changes), f"{target}/report"))
+    quarantined = changes.join(report, "seq")
+    write_version(quarantined, f"{target}/records")
+    return report
 
 
 def statistics_snapshot_scan(spark: SparkSession, data_dir: str, view_name: str = "statistics") -> DataFrame:

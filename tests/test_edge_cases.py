@@ -240,3 +240,30 @@ def test_insert_into_maps_by_position_and_casts(spark):
     assert out.first().coverage_rate == Decimal("33.3300")
     with pytest.raises(ValueError):
         insert_into(spark.createDataFrame([(1,)], "a int"), sink)
+
+
+def test_validation_quarantines_and_passes_the_rest(spark):
+    from hazewatch.plans.measurements import passing_changes, validate_changes
+
+    schema = (
+        "seq bigint, op string, ts_ms bigint, source struct<db:string>, before struct<id:bigint,af_id:bigint>, "
+        "after struct<id:bigint,af_id:bigint>, ingested_at timestamp"
+    )
+    t = dt.datetime(2026, 3, 9)
+    # Made-up log records, some deliberately broken.
+    rows = [
+        (1, "c", 1, None, None, (1, 1), t),
+        (2, "x", 1, None, None, (1, 1), t),
+        (3, "u", 1, None, None, (1, 1), t),
+        (4, "c", 1, None, None, (None, 1), t),
+        (5, "c", 1, None, None, (2, 2), t),
+        (5, "c", 1, None, None, (2, 3), t),
+        (6, "d", 1, None, (1, 1), None, t),
+        (6, "d", 1, None, (1, 1), None, t),
+    ]
+    changes = spark.createDataFrame(rows, schema)
+    report = validate_changes(changes)
+    assert {(r.seq, r.reason) for r in report.collect()} == {
+        (2, "bad_op"), (3, "missing_image"), (4, "null_key"), (5, "conflict")
+    }
+    assert sorted(r.seq for r in passing_changes(changes, report).collect()) == [1, 6, 6]
