@@ -19,7 +19,7 @@ from hazewatch.operators.running import ROWS_PER_SLICE, running_sums, slice_boun
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import DISTRICT, GRID_COVERAGE_INDEX
-from hazewatch.sinks import insert_into
+from hazewatch.sinks import insert_into, publish_index
 from hazewatch.sources import tables
 from hazewatch.sources.changelog import distinct_changes
 
@@ -48,8 +48,11 @@ def grid_coverage_of(districts: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_coverage_of(state.load_current_districts(spark, data_dir), state.load_current_areas(spark, data_dir))
+def grid_coverage(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """The coverage document; with ``publish``, it overwrites the single document '1'
+    of the ``grid_coverage`` index."""
+    doc = grid_coverage_of(state.load_current_districts(spark, data_dir), state.load_current_areas(spark, data_dir))
+    return publish_index(doc, "grid_coverage") if publish else doc
 
 
 def city_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

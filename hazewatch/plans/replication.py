@@ -9,6 +9,7 @@ from hazewatch.functions.columns import document_id, json_document, truncate_to_
 from hazewatch.plans import state
 from hazewatch.schemas import MEASUREMENT
 from hazewatch.session import work_dir
+from hazewatch.sinks import publish_index
 
 INDEX = "statistics_es"
 DEFAULT_MAX_ACTIONS = 1000
@@ -30,9 +31,12 @@ def replicate_statistics_of(snapshot: DataFrame, changes: DataFrame) -> DataFram
     return current.select(document_id("id", "af_id").alias("doc_id"), *_document_columns())
 
 
-def replicate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_statistics(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """The measurement documents; with ``publish``, written as the ``statistics_es`` index
+    (documents of removed keys are gone from the new version)."""
     snapshot, changes = state.load_measurement_inputs(spark, data_dir)
-    return replicate_statistics_of(snapshot, changes)
+    docs = replicate_statistics_of(snapshot, changes)
+    return publish_index(docs, INDEX) if publish else docs
 
 
 def index_actions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

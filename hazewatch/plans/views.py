@@ -16,9 +16,9 @@ NULL_PROVINCE_DOC_ID = "_null"
 
 def view_documents(spark: SparkSession, data_dir: str, as_of: dt.date = averages.DEFAULT_AS_OF) -> DataFrame:
     """All documents of the three views as ``(index, doc_id, doc)``."""
-    dist = distribution.aqi_level_distribution(spark, data_dir)
-    avgs = averages.province_recent_averages(spark, data_dir, as_of)
-    cov = coverage.grid_coverage(spark, data_dir)
+    dist = distribution.aqi_level_distribution(spark, data_dir, publish=False)
+    avgs = averages.province_recent_averages(spark, data_dir, as_of, publish=False)
+    cov = coverage.grid_coverage(spark, data_dir, publish=False)
     return (
         dist.select(
             F.lit("aqi_statistics").alias("index"),

@@ -6,6 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hazewatch.session import shared_root, write_version
+
+
+def index_dir(df: DataFrame, name: str) -> str:
+    """Folder of the named document index under the shared checkpoint folder."""
+    return f"{shared_root(df.sparkSession)}/hazewatch/indexes/{name}"
+
+
+def publish_index(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Replace the documents of index ``name`` with ``df`` and return what was written.
+
+    The documents are written as a new committed version of the index folder: readers
+    taking the newest version see every upsert and every removed key at once, and a
+    failed run leaves the previous version in place.
+    """
+    path = write_version(df, target or index_dir(df, name))
+    return df.sparkSession.read.parquet(path)
+
 
 def insert_into(df: DataFrame, target: T.StructType) -> DataFrame:
     """Assign ``df``'s columns to the target's columns by position, casting each.

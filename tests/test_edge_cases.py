@@ -267,3 +267,15 @@ def test_validation_quarantines_and_passes_the_rest(spark):
         (2, "bad_op"), (3, "missing_image"), (4, "null_key"), (5, "conflict")
     }
     assert sorted(r.seq for r in passing_changes(changes, report).collect()) == [1, 6, 6]
+
+
+def test_publishing_replaces_an_index_with_a_new_version(spark, tmp_path):
+    from hazewatch.session import committed_versions
+    from hazewatch.sinks import publish_index
+
+    target = str(tmp_path / "index")
+    first = publish_index(spark.createDataFrame([("1", 1)], "id string, n int"), "test_index", target)
+    second = publish_index(spark.createDataFrame([("2", 2)], "id string, n int"), "test_index", target)
+    versions = committed_versions(spark, target, "v=")
+    assert len(versions) == 2
+    assert spark.read.parquet(versions[-1][1]).collect() == second.collect() != first.collect()

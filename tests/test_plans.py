@@ -2,17 +2,18 @@
 column pruning reaching the Parquet scans."""
 
 import os
+from functools import partial
 
 import pytest
 
 from hazewatch.plans import averages, coverage, distribution, feedback, measurements, replication, reports
 
 JOBS = [
-    replication.replicate_statistics,
-    feedback.replicate_feedback,
-    distribution.aqi_level_distribution,
-    averages.province_recent_averages,
-    coverage.grid_coverage,
+    partial(replication.replicate_statistics, publish=False),
+    partial(feedback.replicate_feedback, publish=False),
+    partial(distribution.aqi_level_distribution, publish=False),
+    partial(averages.province_recent_averages, publish=False),
+    partial(coverage.grid_coverage, publish=False),
     measurements.late_change_report,
     reports.orphan_measurements,
     averages.province_average_history,
@@ -24,7 +25,7 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda j: getattr(j, "func", j).__name__)
 def test_no_python_or_cartesian_product(spark, job):
     plan = plan_of(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
     for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
@@ -32,7 +33,7 @@ def test_no_python_or_cartesian_product(spark, job):
 
 
 def test_change_scan_is_filtered_and_pruned(spark):
-    df = averages.province_recent_averages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    df = averages.province_recent_averages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), publish=False)
     plan = plan_of(df)
     assert "GreaterThan(seq,ScalarSubquery" in plan
     # Only the columns the averages need are read from the nested images.
@@ -40,6 +41,6 @@ def test_change_scan_is_filtered_and_pruned(spark):
 
 
 def test_bands_are_broadcast_to_a_histogram(spark):
-    df = distribution.aqi_level_distribution(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    df = distribution.aqi_level_distribution(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), publish=False)
     plan = plan_of(df)
     assert "BroadcastNestedLoopJoin BuildRight" in plan and "BroadcastExchange" in plan
