@@ -89,7 +89,11 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
     Copies of a message are dropped after the bad ones are picked out, so only those
     few travel through the shuffle.
     """
-    parsed = parse_feed(feed)
+    return quarantined_of_parsed(parse_feed(feed))
+
+
+def quarantined_of_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`quarantined_messages` over an already parsed feed."""
     bad = parsed.select(
         "msg_partition", "msg_offset", quarantine_reason().alias("reason"), "msg_value"
     ).where(F.col("reason").isNotNull())
@@ -124,8 +128,14 @@ def feed_changes(
     Copies of a message are kept: they carry the same change at the same position, so
     every reduction by position absorbs them without a shuffle of the raw text.
     """
-    parsed = parse_feed(feed).where(is_valid_change(database, table))
-    return parsed.select(
+    return changes_of_parsed(parse_feed(feed), database, table)
+
+
+def changes_of_parsed(
+    parsed: DataFrame, database: str = FEEDBACK_DATABASE, table: str = FEEDBACK_TABLE
+) -> DataFrame:
+    """:func:`feed_changes` over an already parsed feed."""
+    return parsed.where(is_valid_change(database, table)).select(
         "msg_partition",
         "msg_offset",
         F.col("m.op").alias("op"),
