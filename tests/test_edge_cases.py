@@ -279,3 +279,34 @@ def test_publishing_replaces_an_index_with_a_new_version(spark, tmp_path):
     versions = committed_versions(spark, target, "v=")
     assert len(versions) == 2
     assert spark.read.parquet(versions[-1][1]).collect() == second.collect() != first.collect()
+
+
+def test_bulk_requests_are_bounded_and_written_one_file_each(spark, tmp_path):
+    import glob
+    import json
+
+    from hazewatch.plans.replication import bulk_requests, write_bulk_files
+
+    # Made-up index actions: every third key removed.
+    actions = spark.createDataFrame(
+        [(f"{i}_1", "delete" if i % 3 == 0 else "index", None if i % 3 == 0 else json.dumps({"id": i})) for i in range(50)],
+        "doc_id string, action string, doc string",
+    ).repartition(3)
+    requests = bulk_requests(actions, max_actions=7)
+    out = str(tmp_path / "requests")
+    requests.write.parquet(out)
+    written = spark.read.parquet(out)
+    sizes = [r["count"] for r in written.groupBy("request_no").count().collect()]
+    assert sum(sizes) == 50 and max(sizes) <= 7
+    bulk = str(tmp_path / "bulk")
+    write_bulk_files(written, bulk)
+    folders = glob.glob(f"{bulk}/request_no=*")
+    assert len(folders) == len(sizes)
+    lines = []
+    for folder in folders:
+        files = [f for f in glob.glob(f"{folder}/*") if not f.endswith(".crc")]
+        assert len(files) == 1
+        lines += open(files[0], encoding="utf-8").read().splitlines()
+    metas = [json.loads(line) for line in lines if line.startswith('{"index"') or line.startswith('{"delete"')]
+    assert len(metas) == 50 and len(lines) == 50 + sum(1 for i in range(50) if i % 3)
+    assert {m.get("delete", m.get("index"))["_index"] for m in metas} == {"statistics_es"}
