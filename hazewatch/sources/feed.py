@@ -22,7 +22,7 @@ FEEDBACK_TABLE = "aqi_feedback"
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Parse ``msg_value`` with the declared record schema, never an inferred one.
 
-    Adds ``m`` (the parsed record), ``is_object`` (the text is a JSON object) and
+    Adds ``m`` (the parsed record), ``is_object`` (the text is one complete JSON object) and
     ``file_no`` (numeric suffix of ``source.file``). Malformed text keeps its raw value in
     ``m._corrupt_record`` instead of failing the job.
     """
@@ -41,7 +41,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         & F.col("m.after").isNull()
         & F.col("m.source").isNull()
     )
-    is_object = F.col("m").isNotNull() & ~(F.col("m._corrupt_record").isNotNull() & empty)
+    # A truncated object can still fill some fields before the parser gives up, so the
+    # text itself must tokenize as one complete JSON object.
+    whole_object = F.json_object_keys(F.col("msg_value")).isNotNull()
+    is_object = whole_object & F.col("m").isNotNull() & ~(F.col("m._corrupt_record").isNotNull() & empty)
     file_no = F.regexp_extract(F.col("m.source.file"), r"(\d+)$", 1)
     return parsed.withColumn("is_object", is_object).withColumn(
         "file_no", F.when(file_no != "", file_no.cast("bigint"))

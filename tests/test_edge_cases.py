@@ -310,3 +310,26 @@ def test_bulk_requests_are_bounded_and_written_one_file_each(spark, tmp_path):
     metas = [json.loads(line) for line in lines if line.startswith('{"index"') or line.startswith('{"delete"')]
     assert len(metas) == 50 and len(lines) == 50 + sum(1 for i in range(50) if i % 3)
     assert {m.get("delete", m.get("index"))["_index"] for m in metas} == {"statistics_es"}
+
+
+def test_quarantine_reasons_include_partly_parsed_truncation(spark):
+    from hazewatch.sources.feed import quarantined_messages
+
+    # Made-up feed messages, several deliberately corrupted.
+    msgs = [
+        (0, '{"op":"c","after":{"af_id":1},"source":{"db":"aq_ops","table":"aqi_feedback"}}'),
+        (1, '{"before":null,"after":{"af_id":4710,"tel_id":"1","est'),
+        (2, "[1,2]"),
+        (3, '{"ts_ms": 5}'),
+        (4, '{"op":"x","after":{"af_id":1}}'),
+        (5, '{"op":"u","after":{"af_id":1}}'),
+        (6, None),
+        (6, None),
+        (7, '{"op":"d","before":{"af_id":2},"source":{"db":"other","table":"grid_member"}}'),
+    ]
+    feed = spark.createDataFrame(
+        [(o, 0, "t", None, v, dt.datetime(2026, 3, 9)) for o, v in msgs],
+        "msg_offset bigint, msg_partition int, topic string, msg_key string, msg_value string, msg_timestamp timestamp",
+    )
+    got = {r.msg_offset: r.reason for r in quarantined_messages(feed).collect()}
+    assert got == {1: "malformed", 2: "malformed", 3: "no_op", 4: "bad_op", 5: "missing_image"}
