@@ -333,3 +333,21 @@ def test_quarantine_reasons_include_partly_parsed_truncation(spark):
     )
     got = {r.msg_offset: r.reason for r in quarantined_messages(feed).collect()}
     assert got == {1: "malformed", 2: "malformed", 3: "no_op", 4: "bad_op", 5: "missing_image"}
+
+
+def test_empty_snapshot_lets_every_change_apply(spark):
+    from hazewatch.plans.state import current_measurements
+    from hazewatch.schemas import MEASUREMENT, SNAPSHOT_SCHEMA, changelog_schema
+
+    def row(i, aqi):
+        # Made-up measurement image.
+        return (i, i, "P1", None, None, None, None, None, None, None, None, None, aqi, None, None, None, None, None)
+
+    t = dt.datetime(2026, 3, 9)
+    changes = spark.createDataFrame(
+        [(1, "c", 0, None, None, row(1, 10), t), (2, "c", 0, None, None, row(2, 20), t), (3, "d", 0, None, row(1, 10), None, t)],
+        changelog_schema(MEASUREMENT),
+    )
+    empty = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    got = {(r.id, r.aqi, r.last_seq) for r in current_measurements(empty, changes, columns=["aqi"]).collect()}
+    assert got == {(2, 20, 2)}
