@@ -102,8 +102,8 @@ def _repeated_strings(texts: list[bytes], keys: np.ndarray, length: int, shard_b
         members = range(low, min(high, len(texts)))
         data = np.frombuffer(b"".join(texts[low:high]), np.uint8)
         words = suffixes.eight_bytes(data)
-        order = suffixes.suffix_array(data, words)
-        shared = suffixes.common_prefixes(words, order, length)
+        order, alike = suffixes.suffix_array(data, words, length)
+        shared = suffixes.common_prefixes(words, order, alike, length)
         ends = np.cumsum(sizes[low:high])
         valid = np.ones(len(data), dtype=bool)
         edges = np.zeros(len(data) + 1, dtype=np.int64)
@@ -158,7 +158,7 @@ def remove_repeated_strings(
     length: int = 200,
     carry: Sequence[str] = (),
     slice_bytes: int = 4 << 20,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Cuts every byte covered by a string of `length` bytes that also starts anywhere else.
 
@@ -175,6 +175,7 @@ def remove_repeated_strings(
     if length % suffixes.WORD or length < 40:
         raise ValueError("length must be a multiple of 8, at least 40")
     plan = slices.layout(docs, text, slice_bytes)
+    shards = 4 * plan.buckets
     dealt = slices.sliced(docs, plan, doc_id, text, carry)
 
     def ask_hashes(table: pa.Table) -> pa.Table:
@@ -204,7 +205,7 @@ def remove_repeated_strings(
             often[place][1] += 1
         firsts = np.array([x for x, _ in often], np.int64)
         keys = found.keys[firsts]
-        buckets = ((keys >> np.uint64(32)) * np.uint64(plan.buckets) >> np.uint64(32)).astype(np.int64)
+        buckets = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
         texts = list(distinct)
         cuts = np.flatnonzero(np.append(True, np.diff(buckets) > 0)[: len(buckets)])
         ends = np.append(cuts[1:], len(buckets))

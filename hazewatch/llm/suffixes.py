@@ -16,8 +16,8 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
     return words
 
 
-def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Positions in the order of their suffixes.
+def suffix_array(data: np.ndarray, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the order of their suffixes, and which positions may share `length` bytes with another.
 
     Larsson and Sadakane's refinement: groups that agree so far are sorted by the ranks found
     at the distance they agree to, which doubles each time; settled positions are not touched again.
@@ -29,6 +29,8 @@ def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
     heads = np.flatnonzero(fresh)
     ranks[order] = np.repeat(heads, np.diff(np.append(heads, len(order)))) + 1
     reach, open_places = WORD, np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+    alike = np.zeros(len(data), dtype=bool)
+    alike[order[open_places]] = True
     while len(open_places):
         members = order[open_places]
         own = ranks[members]
@@ -41,18 +43,24 @@ def suffix_array(data: np.ndarray, words: np.ndarray) -> np.ndarray:
         ranks[members] = np.repeat(open_places[heads], np.diff(np.append(heads, len(keys)))) + 1
         open_places = open_places[~(fresh & np.append(fresh[1:], True))]
         reach *= 2
-    return order
+        if reach <= length:
+            alike[:] = False
+            alike[order[open_places]] = True
+    return order, alike
 
 
-def common_prefixes(words: np.ndarray, order: np.ndarray, limit: int, lane: int = 512) -> np.ndarray:
+def common_prefixes(words: np.ndarray, order: np.ndarray, alike: np.ndarray, limit: int, lane: int = 512) -> np.ndarray:
     """For each place in `order`, the bytes (up to `limit`) shared with the suffix before it.
 
+    Only positions that `alike` marks are looked at; the others get 0.
+
     Kasai's scheme: walking through the text, a suffix shares at least one byte less than the
     one that began a byte earlier. Many stretches of the text are walked at the same time.
     """
     size = len(order)
     before = np.full(size, -1, dtype=np.int64)
     before[order[1:]] = order[:-1]
+    before[~alike] = -1
     shared = np.zeros(size, dtype=np.int16)
     lanes = np.arange(0, size, lane)
     held = np.zeros(len(lanes), dtype=np.int64)
@@ -69,9 +77,9 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, limit: int, lane: int
             inside = np.maximum(left, right) < size
             active, left, right = active[inside], left[inside], right[inside]
             differs = words[left] ^ words[right]
-            equal = np.full(len(active), WORD)
-            for byte in range(1, WORD + 1):
-                equal -= differs >= np.uint64(1 << (8 * (byte - 1)))
+            # Without the bit after the highest one, rounding to a float keeps the number of bits.
+            bits = np.frexp((differs & ~(differs >> np.uint64(1))).astype(np.float64))[1]
+            equal = (64 - bits) // 8
             # Zeros stand for what lies past the end.
             held[active] += np.minimum(equal, size - np.maximum(left, right))
             active = active[(equal == WORD) & (held[active] < limit)]
