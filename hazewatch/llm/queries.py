@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazewatch.llm import bpe, near_duplicates, packing, passages, quality_rules, repeats, secret_scan
+from hazewatch.llm import bpe, language, near_duplicates, neighbours, packing, passages, quality_model, quality_rules, repeats, secret_scan
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,33 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "name", F.length("value").cast("long").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "score", "is_secret"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every vector whose id is divisible by 100."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    Documents whose checksum of the id leaves 1 modulo 3 are held out, to measure accuracy.
+    """
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    vocabulary = bpe.default_vocabulary()
+    languages = language.learn_languages(docs.where(~held_out), vocabulary)
+    found = language.predict_languages(docs, languages, vocabulary)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labelled ones.
+
+    Documents whose checksum of the id is divisible by 5 are held out, to measure accuracy.
+    """
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = quality_model.score_quality(docs, labels.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -65,11 +65,12 @@ class Words:
     """Words (runs of bytes other than ASCII white space) of a batch of texts.
 
     `starts` and `ends` are byte positions; `first[d]` to `first[d + 1]` are the words of text d.
+    `apart` may mark other bytes than white space as those between words.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, apart: np.ndarray = _WHITE):
         self.data, self.bounds = data, bounds
-        self.inner = ~_WHITE[data]
+        self.inner = ~apart[data]
         begins, closes = self.inner.copy(), self.inner.copy()
         begins[1:] &= ~self.inner[:-1]
         closes[:-1] &= ~self.inner[1:]
