@@ -39,11 +39,10 @@ def signed_images(
     Only ``columns`` of the images are read, so a job that needs three fields of an
     18-field image scans three nested Parquet columns.
     """
-    images = F.filter(
-        F.array(_image("before", -1, columns), _image("after", 1, columns)),
-        lambda x: x.isNotNull(),
-    )
-    return changes.select(*carry, F.inline(images))
+    # The images are built before the generator: Spark prunes nested columns only there.
+    built = changes.select(*carry, _image("before", -1, columns).alias("_old"), _image("after", 1, columns).alias("_new"))
+    images = F.filter(F.array("_old", "_new"), lambda x: x.isNotNull())
+    return built.select(*[F.col(f"`{c}`") for c in built.columns[:-2]], F.inline(images))
 
 
 def latest_by_key(

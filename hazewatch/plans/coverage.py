@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from hazewatch.operators.aggregates import rounded_rate
 from hazewatch.operators.delta import state_transitions
-from hazewatch.operators.running import ROWS_PER_SLICE, running_sums, slice_boundaries
+from hazewatch.operators.running import running_sums
 from hazewatch.operators.changelog import signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import DISTRICT, GRID_COVERAGE_INDEX
 from hazewatch.sinks import insert_into, publish_index
 from hazewatch.sources import tables
-from hazewatch.sources.changelog import distinct_changes
 
 
 def _area_codes(areas: DataFrame) -> DataFrame:
@@ -75,21 +74,18 @@ def uncovered_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coverage_history(
-    district_changes: DataFrame, area_changes: DataFrame, rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+def coverage_history(district_changes: DataFrame, area_changes: DataFrame) -> DataFrame:
     """The coverage rate after every distinct change of either log, in log order.
 
     Each row's state before and after its change gives per-code deltas of district rows
     and area rows; running sums per code tell when a code becomes (un)covered, and
     running sums over positions give ``covered`` and ``total`` after every change.
     """
-    d_signed = signed_images(distinct_changes(district_changes), ["id", "district_id"], carry=("seq",))
-    a_signed = signed_images(distinct_changes(area_changes), ["id", "district_id"], carry=("seq",))
+    d_signed = signed_images(district_changes, ["id", "district_id"], carry=("seq",))
+    a_signed = signed_images(area_changes, ["id", "district_id"], carry=("seq",))
     positions = district_changes.select("seq").unionByName(area_changes.select("seq")).distinct()
-    bounds = slice_boundaries(positions, "seq", rows_per_slice)
-    d_tr = state_transitions(d_signed, ["id"], ["district_id"], bounds)
-    a_tr = state_transitions(a_signed, ["id"], ["district_id"], bounds)
+    d_tr = state_transitions(d_signed, ["id"], ["district_id"])
+    a_tr = state_transitions(a_signed, ["id"], ["district_id"])
 
     def code_deltas(tr: DataFrame, kind: str) -> DataFrame:
         return tr.select(
@@ -118,7 +114,7 @@ def coverage_history(
     )
     # The state before a position follows from the running sums minus that position's
     # own change, so no second ordered pass is needed.
-    counts = running_sums(per_code, "seq", ["dd", "da"], partition_by=["code"], boundaries=bounds)
+    counts = running_sums(per_code, "seq", ["dd", "da"], partition_by=["code"])
     covered_after = (F.col("dd_run") > 0) & (F.col("da_run") > 0)
     covered_before = ((F.col("dd_run") - F.col("dd")) > 0) & ((F.col("da_run") - F.col("da")) > 0)
     covered_delta = (
@@ -132,7 +128,7 @@ def coverage_history(
         F.coalesce("total_delta", F.lit(0)).alias("total"),
         F.lit(1).alias("step"),
     )
-    running = running_sums(steps, "seq", ["covered", "total", "step"], boundaries=bounds)
+    running = running_sums(steps, "seq", ["covered", "total", "step"])
     rate_after = rounded_rate(F.col("covered_run"), F.col("total_run"))
     rate_before = rounded_rate(F.col("covered_run") - F.col("covered"), F.col("total_run") - F.col("total"))
     changed = (F.col("step_run") == 1) | ~rate_after.eqNullSafe(rate_before)

@@ -57,11 +57,10 @@ def delete_markers(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     the number of older records of the key that arrived after it (stale deliveries a
     sink must ignore)."""
     pos = snapshot_position(snapshot)
-    later = distinct_changes(changes)
-    if pos is not None:
-        later = later.where(F.col("seq") > F.lit(pos))
+    later = changes if pos is None else changes.where(F.col("seq") > F.lit(pos))
     keyed = signed_images(later, KEY, carry=("seq", "ingested_at"))
-    # A record that removes and re-adds the same key is an upsert of that key.
+    # A record that removes and re-adds the same key is an upsert of that key; repeated
+    # deliveries of a record fall together here.
     per_record = keyed.groupBy(*KEY, "seq").agg(
         F.max("weight").alias("weight"), F.first("ingested_at").alias("ingested_at")
     )
@@ -97,14 +96,15 @@ def compact_statistics_state(spark: SparkSession, data_dir: str, table_dir: str
 
 
 def statistics_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    moved = key_changes(distinct_changes(_changes(spark, data_dir)), KEY)
+    moved = key_changes(_changes(spark, data_dir), KEY)
+    # Repeated deliveries are dropped once only the keys are left.
     return moved.select(
         "seq",
         F.col("before.id").alias("old_id"),
         F.col("before.af_id").alias("old_af_id"),
         F.col("after.id").alias("new_id"),
         F.col("after.af_id").alias("new_af_id"),
-    ).select(
+    ).dropDuplicates(["seq"]).select(
         "*",
         document_id("old_id", "old_af_id").alias("old_doc_id"),
         document_id("new_id", "new_af_id").alias("new_doc_id"),
@@ -126,7 +126,7 @@ def late_changes(changes: DataFrame) -> DataFrame:
     earlier slices, and a running maximum inside each (key, slice) covers the rest.
     """
     keyed = (
-        signed_images(distinct_changes(changes), KEY, carry=("seq", "op", "ingested_at"))
+        signed_images(changes, KEY, carry=("seq", "op", "ingested_at"))
         .select("seq", "op", *KEY, F.unix_micros("ingested_at").alias("_arrived"))
         .dropDuplicates(["seq", *KEY])
         .withColumn("_slice", F.floor(F.col("_arrived") / F.lit(ARRIVAL_SLICE_US)))
@@ -228,13 +228,14 @@ def passing_changes(changes: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def statistics_changes_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report the positions that break the log's rules and write their records to a
-    quarantine table; :func:`passing_changes` gives the rest."""
+    """Report the positions that break the log's rules, write their records to a
+    quarantine table, and pass the rest on as a table of valid changes."""
     changes = _changes(spark, data_dir)
     target = out_dir or work_dir(spark, "statistics_quarantine")
     report = spark.read.parquet(write_version(validate_changes(changes), f"{target}/report"))
     quarantined = changes.join(report, "seq")
     write_version(quarantined, f"{target}/records")
+    write_version(passing_changes(changes, report), f"{target}/valid")
     return report
 
 
@@ -256,7 +257,9 @@ def statistics_snapshot_then_changes(
     target = table_dir or work_dir(spark, "statistics_current")
     path = write_version(snapshot_then_changes(snapshot, changes), f"{target}/table")
     written = spark.read.parquet(path)
-    written.agg(F.max("last_seq").alias("applied_seq")).write.mode("overwrite").json(f"{target}/progress")
+    # Deletes count too, though they leave no row.
+    applied = state.measurement_images(snapshot, changes, columns=[])
+    applied.agg(F.max("seq").alias("applied_seq")).write.mode("overwrite").json(f"{target}/progress")
     return written
 
 

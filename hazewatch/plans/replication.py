@@ -91,9 +91,10 @@ def bulk_lines(requests: DataFrame, index: str = INDEX) -> Column:
 def write_bulk_files(requests: DataFrame, out_dir: str, index: str = INDEX) -> None:
     """Write one newline-delimited bulk file per request under ``request_no=N/``.
 
-    Every request lives in a single partition, so each request directory holds one file.
+    Rows are dealt by request first, so that each request's directory holds one file.
     """
-    requests.select("request_no", bulk_lines(requests, index).alias("value")).write.partitionBy(
+    lines = requests.select("request_no", bulk_lines(requests, index).alias("value"))
+    lines.repartition("request_no").sortWithinPartitions("request_no").write.partitionBy(
         "request_no"
     ).mode("errorifexists").text(out_dir)
 

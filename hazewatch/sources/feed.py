@@ -31,8 +31,9 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         FEED_RECORD,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
+    # Filters do not cross a generator, so they use the parsed record and don't parse again.
     parsed = feed.select(
-        "msg_partition", "msg_offset", "msg_key", "msg_value", m.alias("m")
+        "msg_partition", "msg_offset", "msg_key", "msg_value", F.inline(F.array(F.struct(m.alias("m"))))
     )
     empty = (
         F.col("m.op").isNull()

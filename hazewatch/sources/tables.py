@@ -30,37 +30,10 @@ SCHEMAS = {
     GRID_AREA_CHANGES: changelog_schema(GRID_AREA),
 }
 
-# The message feed's rows carry JSON text whose parsing dominates the work; when it
-# arrives as fewer files than cores and is small, it is spread over the cores first.
-SPREAD_TABLES = {FEEDBACK_FEED}
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema (never inferred).
-
-    The scan prunes columns and pushes filters. A small feed stored as fewer files than
-    the session has cores (one small file is read as one task) is dealt round-robin over
-    the cores so its JSON parsing runs in parallel; a large table has splits enough and
-    is read as it is.
-    """
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema (never inferred)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if name in SPREAD_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        files = df.inputFiles()
-        if len(files) < cores and _total_bytes(spark, files) <= SMALL_TABLE_BYTES:
-            df = df.repartition(cores)
-    return df
-
-
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

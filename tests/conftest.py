@@ -26,6 +26,21 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def with_slices(spark):
+    """Sets how many partitions Spark cuts an ordered table into."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+
+    def cut(slices: int) -> None:
+        spark.conf.set(names[0], slices)
+        spark.conf.set(names[1], "false")
+
+    yield cut
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

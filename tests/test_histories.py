@@ -48,9 +48,10 @@ def rate(districts, areas):
     return (Decimal(covered * 100) / Decimal(total)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
 
-@pytest.mark.parametrize("rows_per_slice", [1_000_000, 500])
+@pytest.mark.parametrize("slices", [1, 16])
 @pytest.mark.parametrize("name", FOLDERS)
-def test_coverage_history_matches_replay(spark, name, rows_per_slice):
+def test_coverage_history_matches_replay(spark, with_slices, name, slices):
+    with_slices(slices)
     data_dir = folder(name)
     d_recs = [("d", r) for r in records(data_dir, tables.DISTRICT_CHANGES)]
     a_recs = [("a", r) for r in records(data_dir, tables.GRID_AREA_CHANGES)]
@@ -63,7 +64,6 @@ def test_coverage_history_matches_replay(spark, name, rows_per_slice):
     got = coverage_history(
         tables.read_table(spark, data_dir, tables.DISTRICT_CHANGES),
         tables.read_table(spark, data_dir, tables.GRID_AREA_CHANGES),
-        rows_per_slice,
     ).collect()
     assert {r.seq: (r.coverage_rate, r.changed) for r in got} == expected
 
@@ -86,9 +86,10 @@ def means(rows, as_of):
     return out
 
 
-@pytest.mark.parametrize("rows_per_slice", [1_000_000, 500])
+@pytest.mark.parametrize("slices", [1, 16])
 @pytest.mark.parametrize("name", FOLDERS)
-def test_average_history_matches_replay(spark, name, rows_per_slice):
+def test_average_history_matches_replay(spark, with_slices, name, slices):
+    with_slices(slices)
     data_dir = folder(name)
     as_of = dt.date(2026, 3, 31)
     snap_rows = pq.read_table(os.path.join(data_dir, "statistics_snapshot.parquet")).to_pylist()
@@ -114,6 +115,5 @@ def test_average_history_matches_replay(spark, name, rows_per_slice):
         tables.read_table(spark, data_dir, tables.STATISTICS_SNAPSHOT),
         tables.read_table(spark, data_dir, tables.STATISTICS_CHANGES),
         as_of,
-        rows_per_slice,
     ).collect()
     assert {tuple(r) for r in got} == expected

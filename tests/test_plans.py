@@ -2,6 +2,7 @@
 column pruning reaching the Parquet scans."""
 
 import os
+import re
 from functools import partial
 
 import pytest
@@ -32,15 +33,35 @@ def test_no_python_or_cartesian_product(spark, job):
         assert bad not in plan
 
 
-def test_change_scan_is_filtered_and_pruned(spark):
+def read_fields(df) -> list[set[str]]:
+    """The fields of the row images that each scan of the measurement log reads."""
+    plan = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    scans = re.findall(r"statistics_changes\.parquet.*?ReadSchema: ([^\n]*)", plan, re.S)
+    return [set(re.findall(r"(\w+):", part)) for scan in scans for part in re.findall(r"(?:before|after):struct<([^>]*)>", scan)]
+
+
+@pytest.mark.parametrize(
+    "job, fields",
+    [
+        (partial(distribution.aqi_level_distribution, publish=False), {"id", "af_id", "aqi"}),
+        (
+            partial(averages.province_recent_averages, publish=False),
+            {"id", "af_id", "province_id", "so2_value", "co_value", "spm_value", "aqi", "confirm_datetime"},
+        ),
+        (measurements.late_change_report, {"id", "af_id"}),
+        (measurements.statistics_delete_markers, {"id", "af_id"}),
+    ],
+)
+def test_change_scan_reads_only_what_is_needed(spark, job, fields):
+    found = read_fields(job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    assert found and all(x == fields for x in found), found
+
+
+def test_change_scan_is_filtered(spark):
     df = averages.province_recent_averages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), publish=False)
-    plan = plan_of(df)
-    assert "GreaterThan(seq,ScalarSubquery" in plan
-    # Only the columns the averages need are read from the nested images.
-    assert "information" not in plan and "fd_tel" not in plan
+    assert "GreaterThan(seq,ScalarSubquery" in plan_of(df)
 
 
-def test_bands_are_broadcast_to_a_histogram(spark):
+def test_bands_meet_the_histogram_in_an_equi_join(spark):
     df = distribution.aqi_level_distribution(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), publish=False)
-    plan = plan_of(df)
-    assert "BroadcastNestedLoopJoin BuildRight" in plan and "BroadcastExchange" in plan
+    assert "NestedLoopJoin" not in plan_of(df)
