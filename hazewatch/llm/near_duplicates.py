@@ -194,7 +194,7 @@ def near_duplicates(
 
     posted = classes.select("id", F.explode("keys").alias("key"))
     lists = posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    met = posted.join(lists, "key").join(classes.select("id", "signature"), "id")
+    met = posted.join(lists.hint("merge"), "key").join(classes.select("id", "signature").hint("merge"), "id")
     met = block_pairs(met, "key", F.col("members"), block, F.xxhash64("id"))
     met = met.select("task", "id", "signature", F.pmod("task", F.lit(bins)).alias("bin"))
     candidates = met.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, _colliding), "a long, b long")
@@ -203,7 +203,8 @@ def near_duplicates(
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     grouped = groups.join(sizes, "component").withColumnRenamed("node", "id")
     dealt = block_pairs(grouped, "component", F.col("members"), block, F.xxhash64("id"))
-    compared = picked.join(dealt.select("id", "task"), "id").select("task", "id", "text", F.pmod("task", F.lit(bins)).alias("bin"))
+    # The number of grouped documents has no bound, so they are never broadcast.
+    compared = picked.join(dealt.select("id", "task").hint("merge"), "id").select("task", "id", "text", F.pmod("task", F.lit(bins)).alias("bin"))
     compare = _overlapping(shingle, percent)
     links = compared.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, compare), "a long, b long")
     joined = connected_components(links, f"{folder}/links")
