@@ -75,7 +75,8 @@ class _Fragments:
             total = np.concatenate([[0], np.cumsum(valid)])
             starts.append(heads + begin)
             counts.append(np.diff(np.append(total[heads], total[-1])))
-            keys.append(least[heads])
+            # Smallest hashes are small numbers; mixed again, they spread over all buckets.
+            keys.append(mixed(least[heads]))
             entering = valid & ~fresh
             entering[: len(seeds) - width + 1] &= seeds[width - 1 :] == least[: len(seeds) - width + 1]
             entered = np.concatenate([[0], np.cumsum(entering)])
@@ -116,39 +117,30 @@ def _repeated_strings(texts: list[bytes], keys: np.ndarray, length: int, shard_b
         often = np.bincount(group)[group] > 1 if len(group) else np.zeros(0, bool)
         repeated = np.zeros(len(data), dtype=bool)
         repeated[places[often]] = True
-        shards.append([members, words, places, repeated, ends])
+        shards.append((members, words, places, group, repeated, ends))
         low = high
     _merge_shards(shards, keys, length)
-    for members, _, _, repeated, ends in shards:
+    for members, _, _, _, repeated, ends in shards:
         for k, end in zip(members, ends):
             marks[k] = repeated[end - sizes[k] : end - length + 1]
     return marks
 
 
-def _merge_shards(shards: list[list], keys: np.ndarray, length: int) -> None:
+def _merge_shards(shards: list[tuple], keys: np.ndarray, length: int) -> None:
     """Marks strings that two shards share; only shards that one key spans can share any."""
-    for a, (members, words, places, repeated, ends) in enumerate(shards):
+    for a, (members, words, places, group, repeated, ends) in enumerate(shards):
         last = keys[members[-1]]
-        for other_members, other_words, other_places, other_repeated, other_ends in shards[a + 1 :]:
+        for other_members, other_words, other_places, other_group, other_repeated, other_ends in shards[a + 1 :]:
             if keys[other_members[0]] != last:
                 break
-            mine = places[keys[members[0] + np.searchsorted(ends, places, "right")] == last]
-            theirs = other_places[keys[other_members[0] + np.searchsorted(other_ends, other_places, "right")] == last]
-            if len(mine) and len(theirs):
-                found = suffixes.find_strings(words, mine, other_words, theirs, length)
-                other_repeated[theirs[found >= 0]] = True
-                # All copies on this side are marked, not only the one found.
-                held = np.unique(found[found >= 0])
-                repeated[mine[held]] = True
-                for step in (1, -1):
-                    edge = held
-                    while len(edge):
-                        near = edge + step
-                        near, edge = near[(near >= 0) & (near < len(mine))], edge[(near >= 0) & (near < len(mine))]
-                        reach = np.arange(0, length, suffixes.WORD)
-                        same = (words[mine[near][:, None] + reach] == words[mine[edge][:, None] + reach]).all(1)
-                        edge = near[same & ~repeated[mine[near]]]
-                        repeated[mine[edge]] = True
+            mine = np.flatnonzero(keys[members[0] + np.searchsorted(ends, places, "right")] == last)
+            theirs = np.flatnonzero(keys[other_members[0] + np.searchsorted(other_ends, other_places, "right")] == last)
+            # Strings of a group are equal: one of each is searched for, and all are marked.
+            wanted = theirs[np.unique(other_group[theirs], return_index=True)[1]]
+            found = suffixes.find_strings(words, places[mine], other_words, other_places[wanted], length)
+            hit = found >= 0
+            repeated[places[np.isin(group, group[mine[found[hit]]])]] = True
+            other_repeated[other_places[np.isin(other_group, other_group[wanted[hit]])]] = True
 
 
 def remove_repeated_strings(
