@@ -130,6 +130,14 @@ class Encoder:
             del path[same + 1 :], sizes[same + 1 :]
             for depth in range(same + 1, size + 1):
                 table = inside if depth < size else ending
+                # Most often the last token grows by the new letter. Only one token can be right.
+                start = depth - 1 - sizes[depth - 1]
+                token = table.get(word[start:depth], -1)
+                if token >= 0 and (not start or fits.get(path[start] << 20 | token)):
+                    if depth < size:
+                        path.append(token)
+                        sizes.append(depth - start)
+                    continue
                 start = depth - 1
                 while start >= 0:
                     token = table.get(word[start:depth])
