@@ -10,10 +10,10 @@ from hazewatch.functions.columns import document_id
 from hazewatch.operators.changelog import key_changes, latest_by_key, signed_images
 from hazewatch.plans import state
 from hazewatch.schemas import MEASUREMENT
-from hazewatch.session import work_dir, write_version
+from hazewatch.session import shared_root, work_dir, write_version
 from hazewatch.sources import tables
 from hazewatch.sources.changelog import distinct_changes, missing_image
-from hazewatch.sources.snapshot import snapshot_position
+from hazewatch.sources.snapshot import snapshot_position, snapshot_position_column
 from hazewatch.sources.snapshot import statistics_snapshot_scan as typed_snapshot
 
 KEY = list(MEASUREMENT.key)
@@ -91,10 +91,43 @@ def compact_statistics_state(spark: SparkSession, data_dir: str, table_dir: str
     """
     snapshot, changes = state.load_measurement_inputs(spark, data_dir)
     compacted = state.measurement_state(snapshot, changes)
-    target = table_dir or work_dir(spark, "measurement_state")
+    target = table_dir or f"{shared_root(spark)}/hazewatch/tables/measurement_state"
     return spark.read.parquet(write_version(compacted, target))
 
 
+def replay_tail(compacted: DataFrame, tail: DataFrame) -> DataFrame:
+    """Current measurements from a compacted state and later-arriving changes alone.
+
+    A change decides a key only if its position is above the one stored for the key, be
+    that of a row or of a delete marker; so the order of ``tail`` does not matter, and a
+    stale update cannot revive a removed key. ``replayed`` marks rows that the tail set.
+    """
+    columns = MEASUREMENT.value_columns
+    stored = compacted.select(
+        *KEY, F.col("last_seq").alias("seq"), F.when(F.col("deleted"), -1).otherwise(1).alias("weight"), F.lit(True).alias("stored"), *columns
+    )
+    later = signed_images(tail, MEASUREMENT.columns, carry=("seq",)).withColumn("stored", F.lit(False))
+    latest = latest_by_key(stored.unionByName(later), KEY, order=("seq", "weight", "stored"))
+    return latest.where(F.col("weight") > 0).select(
+        *MEASUREMENT.columns, F.col("seq").alias("last_seq"), (~F.col("stored")).alias("replayed")
+    )
+
+
+def statistics_compaction_replay(
+    spark: SparkSession, data_dir: str, cut: str = "2026-03-20T00:00:00Z", table_dir: str | None = None
+) -> DataFrame:
+    """Compact what arrived before ``cut``, then rebuild the current table from that and the rest.
+
+    The result equals the current table of the full history, whatever the cut.
+    """
+    snapshot, changes = state.load_measurement_inputs(spark, data_dir)
+    early = F.col("ingested_at") < F.lit(cut).cast("timestamp")
+    target = table_dir or work_dir(spark, "compaction_replay")
+    compacted = spark.read.parquet(write_version(state.measurement_state(snapshot, changes.where(early)), target))
+    tail = changes.where(~early & (F.col("seq") > snapshot_position_column(snapshot)))
+    return replay_tail(compacted, tail)
+
+
 def statistics_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     moved = key_changes(_changes(spark, data_dir), KEY)
     # Repeated deliveries are dropped once only the keys are left.

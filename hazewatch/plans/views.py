@@ -10,35 +10,21 @@ from pyspark.sql import functions as F
 from hazewatch.functions.columns import json_document
 from hazewatch.plans import averages, coverage, distribution
 from hazewatch.session import work_dir, write_version
+from hazewatch.sinks import publish_index
 
 NULL_PROVINCE_DOC_ID = "_null"
 
 
-def view_documents(spark: SparkSession, data_dir: str, as_of: dt.date = averages.DEFAULT_AS_OF) -> DataFrame:
-    """All documents of the three views as ``(index, doc_id, doc)``."""
-    dist = distribution.aqi_level_distribution(spark, data_dir, publish=False)
-    avgs = averages.province_recent_averages(spark, data_dir, as_of, publish=False)
-    cov = coverage.grid_coverage(spark, data_dir, publish=False)
-    return (
-        dist.select(
-            F.lit("aqi_statistics").alias("index"),
-            F.col("aqi_id").cast("string").alias("doc_id"),
-            json_document(*dist.columns).alias("doc"),
-        )
-        .unionByName(
-            avgs.select(
-                F.lit("statistics_province").alias("index"),
-                F.coalesce(F.col("province_id"), F.lit(NULL_PROVINCE_DOC_ID)).alias("doc_id"),
-                json_document(*avgs.columns).alias("doc"),
-            )
-        )
-        .unionByName(
-            cov.select(
-                F.lit("grid_coverage").alias("index"),
-                F.col("id").alias("doc_id"),
-                json_document(*cov.columns).alias("doc"),
-            )
-        )
+# Index of each view, with the column that identifies its documents.
+DOCUMENT_KEYS = {"aqi_statistics": "aqi_id", "statistics_province": "province_id", "grid_coverage": "id"}
+
+
+def view_documents(rows: DataFrame, index: str) -> DataFrame:
+    """A view's rows as documents ``(index, doc_id, doc)``."""
+    return rows.select(
+        F.lit(index).alias("index"),
+        F.coalesce(F.col(DOCUMENT_KEYS[index]).cast("string"), F.lit(NULL_PROVINCE_DOC_ID)).alias("doc_id"),
+        json_document(*rows.columns).alias("doc"),
     )
 
 
@@ -47,11 +33,18 @@ def refresh_air_quality_views(
 ) -> DataFrame:
     """Recompute the three views and replace each index's documents in full.
 
-    All documents are computed into one staged table first, so a failing view fails the
-    run before any index changes; each index then gets a new complete version.
+    All views are computed and stored first, so a failing view fails the run before any
+    index changes. The indexes are those that the single jobs publish; ``out_dir`` names
+    another folder to hold them.
     """
-    target = out_dir or work_dir(spark, "air_quality_views")
-    staged = spark.read.parquet(write_version(view_documents(spark, data_dir, as_of), f"{target}/staged"))
-    for index in ("aqi_statistics", "statistics_province", "grid_coverage"):
-        write_version(staged.where(F.col("index") == index).select("doc_id", "doc"), f"{target}/{index}")
-    return staged
+    views = {
+        "aqi_statistics": distribution.aqi_level_distribution(spark, data_dir, publish=False),
+        "statistics_province": averages.province_recent_averages(spark, data_dir, as_of, publish=False),
+        "grid_coverage": coverage.grid_coverage(spark, data_dir, publish=False),
+    }
+    staging = work_dir(spark, "air_quality_views")
+    staged = {index: spark.read.parquet(write_version(rows, f"{staging}/{index}")) for index, rows in views.items()}
+    published = [
+        view_documents(publish_index(rows, index, out_dir and f"{out_dir}/{index}"), index) for index, rows in staged.items()
+    ]
+    return published[0].unionByName(published[1]).unionByName(published[2])

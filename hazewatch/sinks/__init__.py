@@ -25,6 +25,17 @@ def publish_index(df: DataFrame, name: str, target: str | None = None) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def append_to_index(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Add ``df`` to the append-only index ``name`` and return the rows added.
+
+    Every call adds a folder of its own, so rows that are already there are never
+    rewritten. Readers take all committed folders (``committed_versions``, prefix ``v=``)
+    together: the folder name becomes the column ``v``, which tells the appends apart.
+    """
+    path = write_version(df, target or index_dir(df, name))
+    return df.sparkSession.read.parquet(path)
+
+
 def insert_into(df: DataFrame, target: T.StructType) -> DataFrame:
     """Assign ``df``'s columns to the target's columns by position, casting each.
 
