@@ -60,6 +60,7 @@ class Encoder:
         self._space = regex.compile(f"[{_WHITE_SPACE}]+")
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self._letters = dict(enumerate(_byte_letters()))
+        self._packed = [x.to_bytes(4, "little") for x in range(len(self.names))]
         self._read_merges(model["merges"])
         self._read_suffixes()
         self._fits: dict[int, bool] = {}
@@ -116,7 +117,7 @@ class Encoder:
 
     def _encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct words, given in byte letters, as packed 32-bit numbers."""
-        out, fits, inside, ending = {}, self._fits, self._inside, self._ending
+        out, fits, inside, ending, single = {}, self._fits, self._inside, self._ending, self._packed
         path, sizes, before = [0], [0], ""
         never = 1 << 62
         for word in sorted(words):
@@ -159,11 +160,11 @@ class Encoder:
                 if depth < size:
                     path.append(token)
                     sizes.append(depth - start)
-            ids = [token]
+            packed = single[token]
             while start:
-                ids.append(path[start])
+                packed = single[path[start]] + packed
                 start -= sizes[start]
-            out[word] = np.array(ids[::-1], dtype="<u4").tobytes()
+            out[word] = packed
             before = word
         if len(fits) > 2_000_000:
             fits.clear()
@@ -171,27 +172,32 @@ class Encoder:
 
     def _learn(self, runs: set[str]) -> None:
         """Adds runs of characters without white space to the known ones."""
-        parts, words = {}, self._words
+        whole, parts, words = {}, {}, self._words
         for run in runs:
             if run.isascii():
                 lower = run.lower()
             else:
                 lower = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
             if lower.isalpha():
-                parts[run] = (lower,)
+                whole[run] = lower
             elif lower[:-1].isalpha() and lower[-1] in ",.;:!?":
                 parts[run] = (lower[:-1], lower[-1])
             else:
                 parts[run] = self._split(lower)
-        fresh = {x for found in parts.values() for x in found}
-        fresh.difference_update(words)
+        needed = set(whole.values()).union(*parts.values())
+        fresh = needed.difference(words)
         if len(words) + len(fresh) > _CACHED_WORDS:
             words.clear()
-            fresh = {x for found in parts.values() for x in found}
+            fresh = needed
         spelled = {x: x if x.isascii() and x.isprintable() else x.encode().decode("latin-1").translate(self._letters) for x in fresh}
         ids = self._encode_words(spelled.values())
-        words.update((x, ids[y]) for x, y in spelled.items())
-        self._known.update((run, b"".join([words[x] for x in found])) for run, found in parts.items())
+        for word, letters in spelled.items():
+            words[word] = ids[letters]
+        known = self._known
+        for run, word in whole.items():
+            known[run] = words[word]
+        for run, found in parts.items():
+            known[run] = b"".join([words[x] for x in found])
 
     def _runs(self, text: str) -> list[str]:
         if any(x in text for x in _ONLY_PYTHON_SPLITS_AT):
@@ -203,8 +209,7 @@ class Encoder:
         if self._special and any("<|" in x for x in texts):
             return [self._with_specials(x) for x in texts]
         runs = [self._runs(x) for x in texts]
-        fresh = set().union(*runs)
-        fresh.difference_update(self._known)
+        fresh = set().union(*runs).difference(self._known)
         if fresh:
             if len(self._known) + len(fresh) > _CACHED_WORDS:
                 self._known.clear()
