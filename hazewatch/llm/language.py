@@ -27,6 +27,7 @@ _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LEAST = 1e-7
 _PART_BYTES = 1 << 20
+_SAMPLE_PARTS = 64
 
 
 class Pieces:
@@ -156,10 +157,13 @@ def learn_languages(
     Learns from at most `most_rows` documents of each language, those with the smallest hashes
     of their ids; each language is learned in a task of its own. Rows without language or text are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     rows = docs.select(F.col(doc_id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     rows = rows.where("lang is not null and text is not null")
-    chosen = rows.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_rows)
+    # Chosen within parts first, so that no task orders all ids of a frequent language.
+    chosen = rows.select("id", "lang", F.pmod(F.xxhash64("id"), F.lit(_SAMPLE_PARTS)).alias("part"))
+    for group in (("lang", "part"), ("lang",)):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most_rows)
     sample = rows.join(chosen.select("id", "lang"), ["id", "lang"])
 
     def learn(table: pa.Table) -> pa.Table:
