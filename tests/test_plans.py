@@ -17,7 +17,7 @@ JOBS = [
     partial(coverage.grid_coverage, publish=False),
     measurements.late_change_report,
     reports.orphan_measurements,
-    averages.province_average_history,
+    partial(averages.province_average_history, publish=False),
     coverage.grid_coverage_history,
 ]
 
