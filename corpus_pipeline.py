@@ -22,8 +22,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    surplus = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    """Keeps one document of each group whose word shingles overlap by 80 per cent or more."""
+    surplus = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(*COLUMNS)
 
 

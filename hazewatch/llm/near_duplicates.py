@@ -11,6 +11,7 @@ blocks are compared in separate tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,13 +24,20 @@ from hazewatch.llm.components import connected_components
 from hazewatch.llm.text import Words, mixed, rolling, utf8
 
 COORDINATES = 32
-#: Documents with a similarity of 0.85 agree in 27 of 32 coordinates on average, and in fewer
-#: than 15 with a probability below one in ten million.
-LEAST_COLLISIONS = 15
-_PREFIX = COORDINATES - LEAST_COLLISIONS + 1
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PART_ROWS = 400
 
+
+def least_collisions(percent: int) -> int:
+    """In how many coordinates documents of that similarity agree but for one pair in ten million."""
+    chance, missed = percent / 100, 0.0
+    for count in range(COORDINATES):
+        missed += math.comb(COORDINATES, count) * chance**count * (1 - chance) ** (COORDINATES - count)
+        if missed > 1e-7:
+            return count
+    return COORDINATES
+
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -54,7 +62,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
 
 
-def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(size: int, prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, _PART_ROWS):
@@ -70,14 +78,14 @@ def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                         least[full, k] = np.minimum.reduceat(((hashes * seed) >> np.uint64(32)).astype(np.uint32), heads)
                     content[0, full] = np.add.reduceat(mixed(hashes ^ _SEEDS[0]), heads)
                     content[1, full] = np.add.reduceat(mixed(hashes ^ _SEEDS[1]), heads)
-                keys = least[:, :_PREFIX].astype(np.int64) | np.arange(_PREFIX, dtype=np.int64) << 32
+                keys = least[:, :prefix].astype(np.int64) | np.arange(prefix, dtype=np.int64) << 32
                 small = np.ascontiguousarray(least.astype(np.uint8)).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
                         pa.array(counts),
                         *[pa.array(x.view(np.int64)) for x in content],
-                        pa.ListArray.from_arrays(pa.array(np.arange(some.num_rows + 1, dtype=np.int32) * _PREFIX), pa.array(keys.ravel())),
+                        pa.ListArray.from_arrays(pa.array(np.arange(some.num_rows + 1, dtype=np.int32) * prefix), pa.array(keys.ravel())),
                         pa.array([small[k * COORDINATES : (k + 1) * COORDINATES] for k in range(some.num_rows)], pa.binary()),
                     ],
                     ["id", "n_shingles", "content_a", "content_b", "keys", "signature"],
@@ -125,13 +133,16 @@ def _linked_ids(table: pa.Table, compare: Callable[[pa.Table], np.ndarray]) -> p
     return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
 
-def _colliding(rows: pa.Table) -> np.ndarray:
-    """Which signatures agree in enough coordinates."""
-    signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES).T
-    count = np.zeros((rows.num_rows, rows.num_rows), dtype=np.uint8)
-    for values in signatures:
-        count += values[:, None] == values[None, :]
-    return count >= LEAST_COLLISIONS
+def _colliding(least: int) -> Callable[[pa.Table], np.ndarray]:
+    def compare(rows: pa.Table) -> np.ndarray:
+        """Which signatures agree in enough coordinates."""
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES).T
+        count = np.zeros((rows.num_rows, rows.num_rows), dtype=np.uint8)
+        for values in signatures:
+            count += values[:, None] == values[None, :]
+        return count >= least
+
+    return compare
 
 
 def _overlapping(size: int, percent: int) -> Callable[[pa.Table], np.ndarray]:
@@ -176,12 +187,13 @@ def near_duplicates(
     """
     if percent < 80:
         raise ValueError("signatures are long enough for 80 per cent or more only")
+    least = least_collisions(percent)
     spark = docs.sparkSession
     folder = session.work_dir(spark, "near_duplicates")
     bins = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     picked = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
     picked.mapInArrow(
-        _signatures(shingle), "id long, n_shingles long, content_a long, content_b long, keys array<long>, signature binary"
+        _signatures(shingle, COORDINATES - least + 1), "id long, n_shingles long, content_a long, content_b long, keys array<long>, signature binary"
     ).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
@@ -197,7 +209,8 @@ def near_duplicates(
     met = posted.join(lists.hint("merge"), "key").join(classes.select("id", "signature").hint("merge"), "id")
     met = block_pairs(met, "key", F.col("members"), block, F.xxhash64("id"))
     met = met.select("task", "id", "signature", F.pmod("task", F.lit(bins)).alias("bin"))
-    candidates = met.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, _colliding), "a long, b long")
+    collide = _colliding(least)
+    candidates = met.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, collide), "a long, b long")
     groups = connected_components(candidates, f"{folder}/candidates")
 
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hazewatch.llm import bpe, language, near_duplicates, packing, passages, quality_model, quality_rules, repeats, secret_scan
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -101,6 +102,14 @@ def test_near_duplicate_groups(docs, rows, block):
     }
 
 
+def test_corpus_keeps_one_of_texts_that_overlap_by_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    # 90 of 110 shingles are shared with the first text, then 88 of 112.
+    texts = [" ".join([*words[: 104 - n], *[f"{n}x{k}" for k in range(n)]]) for n in (0, 10, 12)]
+    docs = spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_packing_loses_no_token(docs, rows):
     tool = Tokenizer.from_file(bpe.default_vocabulary())
     found = packing.pack_documents(docs, bpe.default_vocabulary(), capacity=64).collect()
