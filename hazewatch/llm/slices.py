@@ -95,18 +95,26 @@ def unpacked_answers(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
 class Fingerprints:
     """Distinct keys of one slice with a flag each, and how positions map to them.
 
-    Sorting hash and position as one number is several times faster than sorting
-    positions by hash. It leaves 40 or more bits of the hash, enough for a first
-    filter: two contents that share them only cause a needless closer look.
+    The lowest bits of a hash are not compared. The others are enough for a first filter:
+    two contents that share them only cause a needless closer look. Every slice leaves out
+    the same bits, whatever its size, so that equal content has equal keys everywhere.
     """
 
+    _UNUSED_BITS = 21
+
     def __init__(self, hashes: np.ndarray, flags: np.ndarray, buckets: int):
-        bits = np.uint64(max(1, len(hashes)).bit_length())
-        both = (hashes >> bits) << bits
-        both |= np.arange(len(hashes), dtype=np.uint64)
-        both.sort()
-        self.places = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        both >>= bits
+        bits = np.uint64(self._UNUSED_BITS)
+        both = hashes >> bits
+        if len(hashes) <= 1 << self._UNUSED_BITS:
+            # Sorting hash and position as one number is several times faster than sorting positions by hash.
+            both <<= bits
+            both |= np.arange(len(hashes), dtype=np.uint64)
+            both.sort()
+            self.places = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+            both >>= bits
+        else:
+            self.places = np.argsort(both, kind="stable")
+            both = both[self.places]
         fresh = np.ones(len(both), dtype=bool)
         fresh[1:] = both[1:] != both[:-1]
         heads = np.flatnonzero(fresh)

@@ -69,6 +69,18 @@ def test_later_passages_are_cut(docs, rows, slice_bytes):
     assert all(sum(x.n_words for x in r.removed) == r.n_removed for r in found)
 
 
+def test_passages_of_a_very_long_text_are_cut_elsewhere(spark):
+    # 2.2 million random short words, and 60 texts that each repeat 40 of them.
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    words = np.full((2_200_000, 4), 32, np.uint8)
+    words[:, :3] = letters[np.random.default_rng(7).integers(0, 26, (len(words), 3))]
+    long_text = words.tobytes().decode()
+    copies = [(k + 1, long_text[k * 140_000 : k * 140_000 + 160]) for k in range(60)]
+    docs = spark.createDataFrame([(0, long_text), *copies], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(docs).select("doc_id", "n_removed").collect()}
+    assert found == {0: 0} | {k + 1: 40 for k in range(60)}
+
+
 @pytest.mark.parametrize("sizes", [{}, {"slice_bytes": 5000, "shard_bytes": 1000}])
 def test_repeated_strings_are_cut(docs, rows, sizes):
     data = {r[0]: (r[1] or "").encode() for r in rows}
