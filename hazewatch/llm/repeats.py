@@ -5,6 +5,10 @@ goes to a shard chosen by its own content: the smallest hash among the short sub
 the string. Equal strings meet in one shard, and neighbouring strings mostly share their
 smallest hash and travel as one fragment. Fragments whose hash occurs once are never sent.
 A shard that is too large is cut, and its parts are merged by binary search.
+
+Texts that share a line have one smallest hash around it but different fragments. Where
+these are too many for one shard, each string goes by a 128-bit hash of all its bytes
+instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from hazewatch.llm import slices, suffixes
 from hazewatch.llm.text import BYTE_CODES, covered, mixed, powers, strings, utf8
 
 _SEED_BYTES = 32
+_STEPS = np.random.default_rng(17).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
@@ -90,6 +95,55 @@ class _Fragments:
         self.looping = np.concatenate(looping) if looping else empty.astype(bool)
 
 
+class _Strings:
+    """Distinct strings of `length` bytes in the given fragments, by 128-bit hashes."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int, buckets: int):
+        before = np.cumsum(counts) - counts
+        places = np.repeat(starts - before, counts) + np.arange(counts.sum())
+        hashes = np.zeros((2, len(places)), dtype=np.uint64)
+        if len(places):
+            codes = mixed(suffixes.eight_bytes(data))
+            for step in range(0, length, suffixes.WORD):
+                hashes *= _STEPS[:, None]
+                hashes += codes[places + step]
+            mixed(hashes)
+        order, fresh = _distinct(hashes)
+        self.places, self.group = places[order], np.cumsum(fresh) - 1
+        self.keys = np.ascontiguousarray(hashes[:, order[fresh]].T)
+        self.repeated = np.bincount(self.group, minlength=len(self.keys)) > 1
+        self.buckets = ((self.keys[:, 0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the columns that puts equal ones together, and which begin a group in it."""
+    order = np.lexsort(hashes[::-1])
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0)
+    return order, fresh
+
+
+def _answer_same_strings(table: pa.Table) -> pa.Table:
+    """For each string's hash, whether another slice sent it too."""
+    asked = [np.frombuffer(x, np.uint64).reshape(-1, 2) for x in table.column("keys").to_pylist()]
+    order, fresh = _distinct(np.concatenate(asked).T)
+    group = np.cumsum(fresh) - 1
+    often = np.empty(len(order), dtype=bool)
+    often[order] = np.bincount(group)[group] > 1
+    return slices.packed_answers(table, np.split(often, np.cumsum([len(x) for x in asked])[:-1]))
+
+
+def _answer_keys(table: pa.Table, most: int) -> pa.Table:
+    """For each key, whether another slice has it, and then whether all slices have more than about `most` fragments of it."""
+    known = slices.answer_flagged_elsewhere(table)
+    asked = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()]
+    counts = 2.0 ** np.frombuffer(b"".join(table.column("extra").to_pylist()), np.uint8)
+    _, group = np.unique(np.concatenate(asked), return_inverse=True)
+    crowded = np.split(np.bincount(group, counts)[group] > most, np.cumsum([len(x) for x in asked])[:-1])
+    bits = [a + np.packbits(b).tobytes() for a, b in zip(known.column("bits").to_pylist(), crowded)]
+    return known.set_column(2, "bits", pa.array(bits, pa.binary()))
+
+
 def _repeated_strings(texts: list[bytes], keys: np.ndarray, length: int, shard_bytes: int) -> list[np.ndarray]:
     """For each distinct text, which of its strings of `length` bytes occur elsewhere in these texts.
 
@@ -174,7 +228,7 @@ def remove_repeated_strings(
         number = slices.slice_number(table)
         found = _Fragments(*utf8(slices.in_order(table).column("text")), length)
         prints = slices.Fingerprints(found.keys, np.ones(len(found.keys), bool), plan.buckets)
-        return slices.packed_questions(number, prints.buckets, prints.keys)
+        return slices.packed_questions(number, prints.buckets, prints.keys, np.log2(prints.counts).astype(np.uint8))
 
     def ask_fragments(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -184,7 +238,10 @@ def remove_repeated_strings(
         found = _Fragments(data, bounds, length)
         prints = slices.Fingerprints(found.keys, np.ones(len(found.keys), bool), plan.buckets)
         twice = prints.at_places(slices.unpacked_answers(answers, prints.buckets) | prints.repeated)
-        chosen = np.flatnonzero(twice | found.looping)
+        crowded = prints.at_places(slices.unpacked_answers(answers, prints.buckets, plane=1))
+        crowd = np.flatnonzero(crowded)
+        single = _Strings(data, found.starts[crowd], found.counts[crowd], length, shards)
+        chosen = np.flatnonzero((twice | found.looping) & ~crowded)
         chosen = chosen[np.argsort(found.keys[chosen], kind="stable")]
         view, distinct, owner = memoryview(data).cast("B"), {}, np.zeros(len(chosen), np.int64)
         often = []
@@ -209,13 +266,25 @@ def remove_repeated_strings(
             "extra": pa.array([np.stack([keys[a:b], sizes[a:b].astype(np.uint64)]).tobytes() for a, b in zip(cuts, ends)], pa.binary()),
         }
         note = np.concatenate(
-            [[len(chosen), len(texts)], found.starts[chosen], owner, buckets, sizes - length + 1, [n > 1 for _, n in often]]
+            [
+                [len(chosen), len(texts), len(crowd)],
+                found.starts[chosen],
+                owner,
+                buckets,
+                sizes - length + 1,
+                [n > 1 for _, n in often],
+                found.starts[crowd],
+                found.counts[crowd],
+            ]
         ).astype(np.int64)
-        return pa.concat_tables([pa.table(rows), slices.packed_questions(number, np.array([-1 - number]), note[None, :])])
+        hashed = slices.packed_questions(number, shards + single.buckets, single.keys)
+        return pa.concat_tables([pa.table(rows), hashed, slices.packed_questions(number, np.array([-1 - number]), note[None, :])])
 
     def answer(table: pa.Table) -> pa.Table:
         if table.column("bucket")[0].as_py() < 0:
             return pa.table({"slice": table.column("slice"), "bucket": table.column("bucket"), "bits": table.column("keys")})
+        if table.column("bucket")[0].as_py() >= shards:
+            return _answer_same_strings(table)
         distinct: dict[bytes, int] = {}
         asked, keys, times = [], [], []
         for data, extra in zip(table.column("keys").to_pylist(), table.column("extra").to_pylist()):
@@ -251,12 +320,15 @@ def remove_repeated_strings(
         if table.num_rows and answers.num_rows:
             notes = [x for b, x in zip(answers.column("bucket").to_pylist(), answers.column("bits").to_pylist()) if b < 0]
             note = np.frombuffer(notes[0], np.int64)
-            n_chosen, n_texts = int(note[0]), int(note[1])
-            starts, owner, buckets, windows, often = np.split(note[2:], np.cumsum([n_chosen, n_chosen, n_texts, n_texts]))
+            n_chosen, n_texts, n_crowd = note[:3].tolist()
+            parts = np.cumsum([n_chosen, n_chosen, n_texts, n_texts, n_texts, n_crowd])
+            starts, owner, buckets, windows, often, crowd, counts = np.split(note[3:], parts)
             found = slices.unpacked_answers(answers, np.repeat(buckets, windows)) | np.repeat(often > 0, windows)
             ends = np.cumsum(windows)
             for start, k in zip(starts.tolist(), owner.tolist()):
                 repeats[start : start + windows[k]] |= found[ends[k] - windows[k] : ends[k]]
+            single = _Strings(data, crowd, counts, length, shards)
+            repeats[single.places] = (slices.unpacked_answers(answers, shards + single.buckets) | single.repeated)[single.group]
         removed = covered(repeats, length)
         total = np.concatenate([[0], np.cumsum(~removed)])
         begins = removed & ~np.append(False, removed[:-1])[: len(removed)]
@@ -280,7 +352,8 @@ def remove_repeated_strings(
         )
 
     hashes = dealt.groupBy("slice").applyInArrow(ask_hashes, slices.QUESTIONS)
-    known = hashes.groupBy("bucket").applyInArrow(slices.answer_flagged_elsewhere, slices.ANSWERS)
+    most = 2 * shard_bytes // length  # fragments of one key have up to two lengths, so these fill about four shards
+    known = hashes.groupBy("bucket").applyInArrow(lambda table: _answer_keys(table, most), slices.ANSWERS)
     fragments = dealt.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(ask_fragments, slices.QUESTIONS)
     judged = fragments.groupBy("bucket").applyInArrow(answer, slices.ANSWERS)
     kinds = {field.name: field.dataType.simpleString() for field in dealt.schema}

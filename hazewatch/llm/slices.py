@@ -83,12 +83,13 @@ def packed_answers(table: pa.Table, bits: Sequence[np.ndarray]) -> pa.Table:
     )
 
 
-def unpacked_answers(answers: pa.Table, buckets: np.ndarray) -> np.ndarray:
-    """The bits in the order in which the slice sent its keys."""
+def unpacked_answers(answers: pa.Table, buckets: np.ndarray, plane: int = 0) -> np.ndarray:
+    """The bits in the order in which the slice sent its keys; `plane` picks one of several answers on end."""
     out = np.zeros(len(buckets), dtype=bool)
     for bucket, bits in zip(answers.column("bucket").to_pylist(), answers.column("bits").to_pylist()):
         low, high = np.searchsorted(buckets, [bucket, bucket + 1])
-        out[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
+        begin = plane * ((high - low + 7) // 8)
+        out[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8)[begin:], count=high - low)
     return out
 
 
@@ -121,7 +122,8 @@ class Fingerprints:
         self.group = np.cumsum(fresh) - 1
         keys = both[heads] << bits
         self.flags = np.logical_or.reduceat(flags[self.places], heads) if len(heads) else np.zeros(0, bool)
-        self.repeated = np.diff(np.append(heads, len(both))) > 1
+        self.counts = np.diff(np.append(heads, len(both)))
+        self.repeated = self.counts > 1
         self.buckets = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         self.keys = (keys >> np.uint64(20)).astype(np.uint32) >> np.uint32(1) | self.flags.astype(np.uint32) << np.uint32(31)
 

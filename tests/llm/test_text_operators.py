@@ -96,6 +96,27 @@ def test_repeated_strings_are_cut(docs, rows, sizes):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
 
 
+def test_a_line_in_most_texts_does_not_gather_them_in_one_shard(spark, monkeypatch):
+    # Random letters made up for the test, around one line; the last 20 texts repeat others from the line on.
+    rng = random.Random(9)
+    line = "".join(rng.choices("abcdefgh", k=150))
+    sides = [["".join(rng.choices("abcdefgh", k=300)) for _ in range(2)] for _ in range(400)]
+    texts = [a + line + b for a, b in sides] + ["#" * 30 + line + b for _, b in sides[:20]]
+    compare = repeats._repeated_strings
+
+    def compare_few(texts, keys, length, shard_bytes):
+        sizes = Counter()
+        for key, text in zip(keys.tolist(), texts):
+            sizes[key] += len(text)
+        assert max(sizes.values(), default=0) < 30_000
+        return compare(texts, keys, length, shard_bytes)
+
+    monkeypatch.setattr(repeats, "_repeated_strings", compare_few)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in repeats.remove_repeated_strings(docs, shard_bytes=4000).collect()}
+    assert found == {k: 450 if k < 20 or k >= 400 else 0 for k in range(420)}
+
+
 @pytest.mark.parametrize("block", [1024, 2])
 def test_near_duplicate_groups(docs, rows, block):
     sets = {}
