@@ -19,6 +19,7 @@ from hazewatch.sources import tables
 from hazewatch.sources.snapshot import snapshot_position_column
 
 MEASUREMENT_KEY = MEASUREMENT.key
+_MEDIAN_RANGES = 4096
 
 
 def _with_key(columns: Sequence[str] | None, key: Sequence[str], all_columns: Sequence[str]) -> list[str]:
@@ -112,5 +113,20 @@ def load_current_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_seq(changes: DataFrame) -> Column:
-    """Median log position of a change log (the lower middle value), as a scalar subquery."""
-    return changes.agg(F.percentile_approx("seq", 0.5, 1_000_000).alias("m")).scalar()
+    """Median log position of a change log: exactly the lower middle value, null for an empty log.
+
+    Rows are counted per range of positions, then again inside the range that holds the
+    middle row, until that range is a single position. No task sees more than the counts.
+    """
+    low, high, rows = changes.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+    place = (rows + 1) // 2
+    while rows and low < high:
+        width = (high - low) // _MEDIAN_RANGES + 1
+        inside = changes.where(F.col("seq").between(low, high))
+        part = F.expr(f"(seq - {low}) div {width}").alias("part")
+        for number, count in sorted(inside.groupBy(part).agg(F.count("*")).collect()):
+            if place <= count:
+                break
+            place -= count
+        low, high = low + number * width, min(high, low + (number + 1) * width - 1)
+    return F.lit(low).cast("long")

@@ -11,6 +11,7 @@ from hazewatch.operators.ranges import range_join
 from hazewatch.plans.averages import recent_averages
 from hazewatch.plans.coverage import coverage_counts, grid_coverage_of
 from hazewatch.plans.distribution import aqi_level_distribution_of, band_overlaps
+from hazewatch.plans.state import median_seq
 from hazewatch.schemas import BAND, DISTRICT, GRID_AREA
 
 AS_OF = dt.date(2024, 1, 20)
@@ -349,3 +350,14 @@ def test_empty_snapshot_lets_every_change_apply(spark):
     empty = spark.createDataFrame([], SNAPSHOT_SCHEMA)
     got = {(r.id, r.aqi, r.last_seq) for r in current_measurements(empty, changes, columns=["aqi"]).collect()}
     assert got == {(2, 20, 2)}
+
+
+def test_median_position_is_exact_in_a_long_log(spark):
+    def median(log):
+        return spark.range(1).select(median_seq(log)).first()[0]
+
+    log = spark.range(6_000_000).select((F.col("id") * 7_919 % 6_000_000 * 3 + 5).alias("seq"))
+    assert median(log) == 2_999_999 * 3 + 5
+    few = spark.createDataFrame([(4,), (4,), (9,), (None,), (10**15,)], "seq long")
+    assert median(few) == 4 and median(few.where("seq > 4")) == 9 and median(few.where("seq > 10")) == 10**15
+    assert median(few.where("false")) is None
