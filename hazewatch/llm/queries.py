@@ -9,7 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazewatch.llm import bpe, language, near_duplicates, neighbours, packing, passages, quality_model, quality_rules, repeats, secret_scan
+from hazewatch.llm import (
+    bpe,
+    exact_duplicates,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    passages,
+    phrases,
+    quality_model,
+    quality_rules,
+    repeats,
+    secret_scan,
+)
+
+DUPLICATE_GROUPS_SQL = """
+WITH texts AS (SELECT doc_id, sha256(coalesce(text, '')) AS text_sha256 FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, text_sha256
+FROM texts WINDOW same AS (PARTITION BY text_sha256)
+"""
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +114,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     found = quality_model.score_quality(docs, labels.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many documents have the same text, and which of them stays (the latest id)."""
+    return exact_duplicates.exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))

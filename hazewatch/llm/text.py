@@ -123,3 +123,21 @@ def covered(starts: np.ndarray, size: int) -> np.ndarray:
     edges[: len(starts)] += starts
     edges[size : size + len(starts)] -= starts
     return np.cumsum(edges)[: len(starts)] > 0
+
+
+def gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of `data` on end, and where each begins and ends."""
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(bounds[-1])
+    return data[places], bounds
+
+
+def joined_words(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and bounds of each text's kept words, joined by one space."""
+    places = np.flatnonzero(kept)
+    first = np.searchsorted(places, words.first)
+    lengths = words.ends[places] - words.starts[places] + 1
+    lengths[first[1:][np.diff(first) > 0] - 1] -= 1
+    data, bounds = gathered(np.where(words.inner, words.data, np.uint8(32)), words.starts[places], lengths)
+    return data, bounds[first]
