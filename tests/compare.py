@@ -16,6 +16,7 @@ TABLES = (
     "aqi_level_changes",
     "district_changes",
     "grid_area_changes",
+    "documents",
 )
 
 
