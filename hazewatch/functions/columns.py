@@ -80,6 +80,15 @@ def instant_to_local(ts: Column, zone: str = SERVER_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
+def at_time_of_day(day: Column, time: Column) -> Column:
+    """A date and a time of day (text ``HH:mm:ss``) as wall-clock time; null if either is null."""
+    parts = F.split(time, ":")
+    since_midnight = F.make_dt_interval(
+        F.lit(0), parts[0].try_cast("int"), parts[1].try_cast("int"), parts[2].try_cast("decimal(18,6)")
+    )
+    return day.cast("timestamp_ntz") + since_midnight
+
+
 def epoch_millis_to_local_date(ms: Column, offset_hours: int = 8) -> Column:
     """Calendar date of an epoch-millisecond instant in a fixed UTC offset."""
     return F.date_from_unix_date(

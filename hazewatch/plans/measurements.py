@@ -191,34 +191,22 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_changes(_changes(spark, data_dir))
 
 
-def duplicate_changes(changes: DataFrame) -> DataFrame:
-    """Log positions delivered more than once, and whether every copy is identical.
+def _record_variants(changes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Number of different records (``variants``) at each of the few given positions.
 
-    Identical copies collapse in a first, map-side-combined aggregation on the whole
-    record, so a position delivered many times costs one row per distinct variant.
+    Only records of these positions are compared in full; copies collapse before the shuffle.
     """
-    variants = changes.groupBy("seq", F.struct(*changes.columns).alias("_record")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("ingested_at").alias("first_at"),
-        F.max("ingested_at").alias("last_at"),
-    )
-    return (
-        variants.groupBy("seq")
-        .agg(
-            F.sum("n").alias("copies"),
-            F.count(F.lit(1)).alias("variants"),
-            F.min("first_at").alias("first_ingested_at"),
-            F.max("last_at").alias("last_ingested_at"),
-        )
-        .where(F.col("copies") >= 2)
-        .select(
-            "seq",
-            F.col("copies").cast("bigint").alias("copies"),
-            (F.col("variants") == 1).alias("identical"),
-            "first_ingested_at",
-            "last_ingested_at",
-        )
-    )
+    named = changes.join(positions.select("seq"), "seq", "left_semi")
+    return named.select("seq", F.struct(*changes.columns).alias("_record")).distinct().groupBy("seq").agg(F.count("*").alias("variants"))
+
+
+def duplicate_changes(changes: DataFrame) -> DataFrame:
+    """Log positions delivered more than once, and whether every copy is identical."""
+    repeated = changes.groupBy("seq").agg(
+        F.count("*").alias("copies"), F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")
+    ).where("copies >= 2")
+    found = repeated.join(_record_variants(changes, repeated), "seq")
+    return found.select("seq", "copies", (F.col("variants") == 1).alias("identical"), "first_ingested_at", "last_ingested_at")
 
 
 def duplicate_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,24 +223,20 @@ def validate_changes(changes: DataFrame) -> DataFrame:
     null_key = (before.isNotNull() & (F.col("before.id").isNull() | F.col("before.af_id").isNull())) | (
         after.isNotNull() & (F.col("after.id").isNull() | F.col("after.af_id").isNull())
     )
-    flagged = changes.groupBy("seq", F.struct(*changes.columns).alias("_record")).agg(
+    per_seq = changes.groupBy("seq").agg(
         F.max(bad_op.cast("int")).alias("bad_op"),
         F.max(F.coalesce(no_image, F.lit(False)).cast("int")).alias("missing_image"),
         F.max(null_key.cast("int")).alias("null_key"),
+        F.count("*").alias("copies"),
     )
-    per_seq = flagged.groupBy("seq").agg(
-        F.max("bad_op").alias("bad_op"),
-        F.max("missing_image").alias("missing_image"),
-        F.max("null_key").alias("null_key"),
-        F.count(F.lit(1)).alias("variants"),
-    )
+    variants = _record_variants(changes, per_seq.where("copies > 1"))
     reason = (
         F.when(F.col("bad_op") == 1, "bad_op")
         .when(F.col("missing_image") == 1, "missing_image")
         .when(F.col("null_key") == 1, "null_key")
         .when(F.col("variants") > 1, "conflict")
     )
-    return per_seq.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return per_seq.join(variants, "seq", "left").select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def passing_changes(changes: DataFrame, failures: DataFrame) -> DataFrame:

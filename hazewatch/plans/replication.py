@@ -88,15 +88,13 @@ def bulk_lines(requests: DataFrame, index: str = INDEX) -> Column:
     return F.when(F.col("body").isNull(), meta).otherwise(F.concat_ws("\n", meta, F.col("body")))
 
 
-def write_bulk_files(requests: DataFrame, out_dir: str, index: str = INDEX) -> None:
-    """Write one newline-delimited bulk file per request under ``request_no=N/``.
+def write_bulk_files(requests: DataFrame, out_dir: str, index: str = INDEX, max_actions: int = DEFAULT_MAX_ACTIONS) -> None:
+    """Write newline-delimited bulk files, each of at most ``max_actions`` actions.
 
-    Rows are dealt by request first, so that each request's directory holds one file.
+    Every task cuts its own rows into files: nothing is shuffled, and no request needs a folder.
     """
-    lines = requests.select("request_no", bulk_lines(requests, index).alias("value"))
-    lines.repartition("request_no").sortWithinPartitions("request_no").write.partitionBy(
-        "request_no"
-    ).mode("errorifexists").text(out_dir)
+    lines = requests.select(bulk_lines(requests, index).alias("value"))
+    lines.write.option("maxRecordsPerFile", max_actions).mode("errorifexists").text(out_dir)
 
 
 def statistics_bulk_actions(
@@ -108,5 +106,5 @@ def statistics_bulk_actions(
     requests = bulk_requests(index_actions(snapshot, changes), max_actions)
     requests.write.mode("errorifexists").parquet(f"{target}/requests")
     written = spark.read.parquet(f"{target}/requests")
-    write_bulk_files(written, f"{target}/bulk")
+    write_bulk_files(written, f"{target}/bulk", max_actions=max_actions)
     return written

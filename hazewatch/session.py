@@ -45,18 +45,26 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     return version
 
 
-def committed_versions(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
-    """``(number, path)`` of every committed ``<prefix>N`` sub-folder, in ascending order."""
+def committed_versions(
+    spark: SparkSession, table_dir: str, prefix: str, after: int | None = None, upto: int | None = None
+) -> list[tuple[int, str]]:
+    """``(number, path)`` of every committed ``<prefix>N`` sub-folder, in ascending order.
+
+    With ``after`` and ``upto`` only the folders with ``after < N <= upto`` are looked at.
+    """
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append((int(name[len(prefix):]), f"{table_dir.rstrip('/')}/{name}"))
+        if not (st.isDirectory() and name.startswith(prefix)):
+            continue
+        number = int(name[len(prefix):])
+        if (after is not None and number <= after) or (upto is not None and number > upto):
+            continue
+        if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append((number, f"{table_dir.rstrip('/')}/{name}"))
     return sorted(out)
 
 

@@ -280,7 +280,7 @@ def test_publishing_replaces_an_index_with_a_new_version(spark, tmp_path):
     assert spark.read.parquet(versions[-1][1]).collect() == second.collect() != first.collect()
 
 
-def test_bulk_requests_are_bounded_and_written_one_file_each(spark, tmp_path):
+def test_bulk_requests_and_files_are_bounded(spark, tmp_path):
     import glob
     import json
 
@@ -298,14 +298,12 @@ def test_bulk_requests_are_bounded_and_written_one_file_each(spark, tmp_path):
     sizes = [r["count"] for r in written.groupBy("request_no").count().collect()]
     assert sum(sizes) == 50 and max(sizes) <= 7
     bulk = str(tmp_path / "bulk")
-    write_bulk_files(written, bulk)
-    folders = glob.glob(f"{bulk}/request_no=*")
-    assert len(folders) == len(sizes)
+    write_bulk_files(written, bulk, max_actions=7)
     lines = []
-    for folder in folders:
-        files = [f for f in glob.glob(f"{folder}/*") if not f.endswith(".crc")]
-        assert len(files) == 1
-        lines += open(files[0], encoding="utf-8").read().splitlines()
+    for name in glob.glob(f"{bulk}/*.txt"):
+        own = open(name, encoding="utf-8").read().splitlines()
+        assert 0 < sum('"_index"' in line for line in own) <= 7
+        lines += own
     metas = [json.loads(line) for line in lines if line.startswith('{"index"') or line.startswith('{"delete"')]
     assert len(metas) == 50 and len(lines) == 50 + sum(1 for i in range(50) if i % 3)
     assert {m.get("delete", m.get("index"))["_index"] for m in metas} == {"statistics_es"}
