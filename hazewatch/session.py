@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_version(df: DataFrame, table_dir: str) -> str:
+def write_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``table_dir`` and return its path.
 
     A version counts as committed (:func:`committed_versions`, prefix ``v=``) only once
@@ -41,7 +41,7 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     never see a half-written table.
     """
     version = f"{table_dir.rstrip('/')}/v={time.time_ns():020d}"
-    df.write.mode("errorifexists").parquet(version)
+    df.write.mode("errorifexists").parquet(version, partitionBy=partition_by)
     return version
 
 

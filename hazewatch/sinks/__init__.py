@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazewatch.session import shared_root, write_version
+from hazewatch.session import committed_versions, shared_root, write_version
 
 
 def index_dir(df: DataFrame, name: str) -> str:
@@ -25,15 +27,27 @@ def publish_index(df: DataFrame, name: str, target: str | None = None) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def append_to_index(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Add ``df`` to the append-only index ``name`` and return the rows added.
+def append_new(df: DataFrame, key: Sequence[str], target: str) -> None:
+    """Add the rows of ``df`` whose key the append-only table at ``target`` does not hold yet.
 
     Every call adds a folder of its own, so rows that are already there are never
-    rewritten. Readers take all committed folders (``committed_versions``, prefix ``v=``)
-    together: the folder name becomes the column ``v``, which tells the appends apart.
+    rewritten, and repeating a call adds nothing. Keys may hold nulls.
     """
-    path = write_version(df, target or index_dir(df, name))
-    return df.sparkSession.read.parquet(path)
+    stored = read_appended(df.sparkSession, target)
+    if stored is not None:
+        known = stored.select(*[F.col(c).alias(f"_k_{c}") for c in key])
+        same = F.lit(True)
+        for c in key:
+            same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        df = df.join(known, same, "left_anti")
+    if not df.isEmpty():
+        write_version(df, target)
+
+
+def read_appended(spark: SparkSession, target: str) -> DataFrame | None:
+    """All rows of an append-only table, or null if nothing was ever added."""
+    paths = [path for _, path in committed_versions(spark, target, "v=")]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def insert_into(df: DataFrame, target: T.StructType) -> DataFrame:

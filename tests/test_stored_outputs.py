@@ -7,6 +7,7 @@ import pytest
 
 from hazewatch.plans import averages, measurements, state, views
 from hazewatch.session import committed_versions, shared_root
+from hazewatch.sinks import append_new, read_appended
 
 
 @pytest.fixture
@@ -33,12 +34,18 @@ def test_refresh_replaces_every_index_in_full(spark, sf001, folder):
     assert float(written["coverage_rate"]) == float(coverage["coverage_rate"])
 
 
-def test_history_is_appended_and_never_rewritten(spark, sf001, folder):
+def test_history_is_appended_once_and_never_rewritten(spark, sf001, folder):
     first = averages.province_average_history(spark, sf001, out_dir=folder)
-    before = _rows(first)
-    averages.province_average_history(spark, sf001, out_dir=folder)
-    assert _rows(first) == before
-    assert spark.read.parquet(folder).count() == 2 * len(before)
+    again = averages.province_average_history(spark, sf001, out_dir=folder)
+    assert _rows(read_appended(spark, folder)) == _rows(first) == _rows(again)
+    assert len(committed_versions(spark, folder, "v=")) == 1
+
+
+def test_only_rows_with_new_keys_are_appended(spark, folder):
+    schema = "seq long, province_id string, value int"
+    for rows in ([(1, None, 1), (1, "a", 2)], [(1, None, 9), (1, "a", 9), (2, None, 3)], [(2, None, 4)]):
+        append_new(spark.createDataFrame(rows, schema), ["seq", "province_id"], folder)
+    assert sorted((r.seq, r.value) for r in read_appended(spark, folder).collect()) == [(1, 1), (1, 2), (2, 3)]
 
 
 def test_compaction_replaces_the_stored_state(spark, sf001, folder):
