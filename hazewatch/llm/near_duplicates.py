@@ -1,12 +1,13 @@
 """Finds groups of near-duplicate documents by the overlap of their word shingles.
 
 Every document gets a signature: for each of many hash functions, the smallest hash of its
-shingles. Documents are posted under each coordinate and value of a prefix of the signature.
-The prefix is so long that documents which agree in enough coordinates must meet in some
-posting list; lists of one document are skipped. Within a list, collisions over the whole
-signature are counted. Enough collisions make a candidate group, inside which the full
-shingle sets are compared. Long lists and large groups are cut into blocks, and pairs of
-blocks are compared in separate tasks.
+shingles. Documents are posted under coordinate and value; documents similar enough agree in at least
+t coordinates, but for one borderline pair in ten million. So each document may leave out its t - 1
+most common postings and still meets every partner, and postings of one document are
+skipped. What many pages share, such as a template, is thus left out as long as they differ
+otherwise. Within a posting list, collisions over the whole signature are counted. Enough collisions make a
+candidate group, inside which the full shingle sets are compared. Long lists and large groups are
+cut into blocks, and pairs of blocks are compared in separate tasks.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ from hazewatch import session
 from hazewatch.llm.components import connected_components
 from hazewatch.llm.text import Words, mixed, rolling, utf8
 
-COORDINATES = 32
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+COORDINATES = 96
+_SEEDS = np.random.default_rng(5).integers(1, 2**63, COORDINATES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PART_ROWS = 400
+# Signatures are so much smaller than texts that a task can hold more of them.
+_SIGNATURE_BLOCKS = 8
 
 
 def least_collisions(percent: int) -> int:
@@ -62,7 +65,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
 
 
-def _signatures(size: int, prefix: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, _PART_ROWS):
@@ -75,20 +78,24 @@ def _signatures(size: int, prefix: int) -> Callable[[Iterator[pa.RecordBatch]],
                 content = np.zeros((2, some.num_rows), dtype=np.uint64)
                 if len(full):
                     for k, seed in enumerate(_SEEDS):
-                        least[full, k] = np.minimum.reduceat(((hashes * seed) >> np.uint64(32)).astype(np.uint32), heads)
+                        # Both halves of a product order the shingles anew.
+                        halves = (hashes * seed).view(np.uint32)
+                        least[full, 2 * k] = np.minimum.reduceat(np.ascontiguousarray(halves[::2]), heads)
+                        least[full, 2 * k + 1] = np.minimum.reduceat(np.ascontiguousarray(halves[1::2]), heads)
                     content[0, full] = np.add.reduceat(mixed(hashes ^ _SEEDS[0]), heads)
                     content[1, full] = np.add.reduceat(mixed(hashes ^ _SEEDS[1]), heads)
-                keys = least[:, :prefix].astype(np.int64) | np.arange(prefix, dtype=np.int64) << 32
                 small = np.ascontiguousarray(least.astype(np.uint8)).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column(0),
                         pa.array(counts),
                         *[pa.array(x.view(np.int64)) for x in content],
-                        pa.ListArray.from_arrays(pa.array(np.arange(some.num_rows + 1, dtype=np.int32) * prefix), pa.array(keys.ravel())),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(some.num_rows + 1, dtype=np.int32) * COORDINATES), pa.array(least.view(np.int32).ravel())
+                        ),
                         pa.array([small[k * COORDINATES : (k + 1) * COORDINATES] for k in range(some.num_rows)], pa.binary()),
                     ],
-                    ["id", "n_shingles", "content_a", "content_b", "keys", "signature"],
+                    ["id", "n_shingles", "content_a", "content_b", "least", "signature"],
                 )
 
     return sign
@@ -117,7 +124,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = least
 
 
-def _linked_ids(table: pa.Table, compare: Callable[[pa.Table], np.ndarray]) -> pa.Table:
+def _linked_ids(table: pa.Table, roots_of: Callable[[pa.Table], np.ndarray]) -> pa.Table:
     """Links each row to its component's first row, for each task of a group."""
     table = table.sort_by([("task", "ascending"), ("id", "ascending")])
     tasks = table.column("task").to_numpy()
@@ -126,7 +133,7 @@ def _linked_ids(table: pa.Table, compare: Callable[[pa.Table], np.ndarray]) -> p
     left, right = [ids[:0]], [ids[:0]]
     for low, high in zip(cuts.tolist(), [*cuts[1:].tolist(), len(tasks)]):
         if high - low > 1:
-            roots = _roots(compare(table.slice(low, high - low)))
+            roots = roots_of(table.slice(low, high - low))
             joined = np.flatnonzero(roots != np.arange(len(roots)))
             left.append(ids[low + joined])
             right.append(ids[low + roots[joined]])
@@ -134,20 +141,33 @@ def _linked_ids(table: pa.Table, compare: Callable[[pa.Table], np.ndarray]) -> p
 
 
 def _colliding(least: int) -> Callable[[pa.Table], np.ndarray]:
-    def compare(rows: pa.Table) -> np.ndarray:
-        """Which signatures agree in enough coordinates."""
-        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES).T
-        count = np.zeros((rows.num_rows, rows.num_rows), dtype=np.uint8)
-        for values in signatures:
-            count += values[:, None] == values[None, :]
-        return count >= least
-
-    return compare
+    def roots_of(rows: pa.Table) -> np.ndarray:
+        """Components of signatures that agree in enough coordinates.
+
+        A signature is compared only with those not in a component yet, so that a group of
+        near copies, most of which agree with its first one, takes about one pass.
+        """
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        roots, free = np.arange(len(signatures)), np.arange(1, len(signatures))
+        waiting, first = [0], 0
+        while len(free):
+            if not waiting:
+                first, free = int(free[0]), free[1:]
+                waiting = [first]
+            own = signatures[waiting.pop()]
+            agree = np.count_nonzero(signatures[free] == own, axis=1) >= least
+            if agree.any():
+                roots[free[agree]] = first
+                waiting += free[agree].tolist()
+                free = free[~agree]
+        return roots
+
+    return roots_of
 
 
 def _overlapping(size: int, percent: int) -> Callable[[pa.Table], np.ndarray]:
-    def compare(rows: pa.Table) -> np.ndarray:
-        """Which full shingle sets are similar enough; exact."""
+    def roots_of(rows: pa.Table) -> np.ndarray:
+        """Components of full shingle sets that are similar enough; exact."""
         hashes, bounds = shingle_sets(rows.column("text"), size)
         counts = np.diff(bounds)
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -167,9 +187,9 @@ def _overlapping(size: int, percent: int) -> Callable[[pa.Table], np.ndarray]:
             shared += present @ present.T
             low = high
         union = counts[:, None] + counts[None, :] - shared
-        return (100 * shared >= percent * union) & (shared > 0)
+        return _roots((100 * shared >= percent * union) & (shared > 0))
 
-    return compare
+    return roots_of
 
 
 def near_duplicates(
@@ -182,7 +202,7 @@ def near_duplicates(
     Other columns are ignored. `percent` may be 80 or more.
 
     Null and empty texts have no shingles and link with nothing. Rows that repeat an id are grouped
-    each by its own text. A null id links with nothing and is kept.
+    each by its own text. A null id links with nothing and is kept. Ids are whole numbers.
     An empty table gives an empty result.
     """
     if percent < 80:
@@ -193,21 +213,28 @@ def near_duplicates(
     bins = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     picked = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
     picked.mapInArrow(
-        _signatures(shingle, COORDINATES - least + 1), "id long, n_shingles long, content_a long, content_b long, keys array<long>, signature binary"
+        _signatures(shingle), "id long, n_shingles long, content_a long, content_b long, least array<int>, signature binary"
     ).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # Equal sets are one class, which its smallest id stands for.
     content = ["n_shingles", "content_a", "content_b"]
     present = signed.where("n_shingles > 0 and id is not null")
-    classes = present.groupBy(content).agg(F.min(F.struct("id", "keys", "signature")).alias("first")).select(*content, "first.*")
+    classes = present.groupBy(content).agg(F.min_by(F.struct("id", "least", "signature"), "id").alias("first")).select(*content, "first.*")
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    posted = classes.select("id", F.explode("keys").alias("key"))
+    postings = classes.select("id", F.posexplode("least").alias("coordinate", "value"))
+    shared = postings.groupBy("coordinate", "value").agg(F.count("*").alias("members")).where("members > 1")
+    common = postings.join(shared.hint("merge"), ["coordinate", "value"]).select("id", F.struct("members", "coordinate", "value").alias("p"))
+    # At most one posting per coordinate; the `least - 1` most common ones are left out.
+    rare = common.groupBy("id").agg(F.sort_array(F.collect_list("p")).alias("p")).where(F.size("p") >= least)
+    rare = rare.select("id", F.explode(F.slice("p", F.lit(1), F.size("p") - (least - 1))).alias("p"))
+    rare.select("id", F.xxhash64("p.coordinate", "p.value").alias("key")).write.parquet(f"{folder}/postings")
+    posted = spark.read.parquet(f"{folder}/postings")
     lists = posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = posted.join(lists.hint("merge"), "key").join(classes.select("id", "signature").hint("merge"), "id")
-    met = block_pairs(met, "key", F.col("members"), block, F.xxhash64("id"))
+    met = block_pairs(met, "key", F.col("members"), _SIGNATURE_BLOCKS * block, F.xxhash64("id"))
     met = met.select("task", "id", "signature", F.pmod("task", F.lit(bins)).alias("bin"))
     collide = _colliding(least)
     candidates = met.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, collide), "a long, b long")
@@ -218,8 +245,8 @@ def near_duplicates(
     dealt = block_pairs(grouped, "component", F.col("members"), block, F.xxhash64("id"))
     # The number of grouped documents has no bound, so they are never broadcast.
     compared = picked.join(dealt.select("id", "task").hint("merge"), "id").select("task", "id", "text", F.pmod("task", F.lit(bins)).alias("bin"))
-    compare = _overlapping(shingle, percent)
-    links = compared.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, compare), "a long, b long")
+    overlap = _overlapping(shingle, percent)
+    links = compared.groupBy("bin").applyInArrow(lambda table: _linked_ids(table, overlap), "a long, b long")
     joined = connected_components(links, f"{folder}/links")
 
     found = classes.select(*content, "id").join(joined, F.col("id") == F.col("node"), "left")
