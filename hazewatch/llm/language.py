@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from hazewatch.llm.text import BYTE_CODES, Words, mixed, powers, utf8
 
-LONGEST_PIECE = 7
-LONGEST_WORD = 31
+SHORT_WORD = 31  # up to here, the probability of a word is a number that a double can hold
 UNDETERMINED = "und"
 _END = 32  # a blank ends each word, so that endings are pieces of their own
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LEAST = 1e-7
 _PART_BYTES = 1 << 20
+_STRETCH_BYTES = 1 << 16
 _SAMPLE_PARTS = 64
 
 
@@ -43,8 +43,9 @@ class Pieces:
         found = {bytes([b]) for b in [_END, *np.flatnonzero(_LETTERS).tolist()]}
         for name in model["vocab"]:
             piece = bytes(letters[x] for x in name.removesuffix(end)) + (b" " if name.endswith(end) else b"")
-            if len(piece) <= LONGEST_PIECE and _LETTERS[list(piece.rstrip(b" "))].all():
+            if _LETTERS[list(piece.rstrip(b" "))].all():
                 found.add(piece)
+        self.longest = max(map(len, found))
         keys = np.array([self._key(x) for x in sorted(found)], dtype=np.uint64)
         self.count = len(keys) + 1
         self.keys = np.concatenate([[np.uint64(0)], keys])
@@ -73,9 +74,9 @@ class Pieces:
     def in_words(self, letters: np.ndarray) -> list[np.ndarray]:
         """For each length from 1 on, the piece that begins at each byte of each word (a row of `letters`)."""
         codes, sums, out = BYTE_CODES[letters], np.zeros(letters.shape, dtype=np.uint64), []
-        for size in range(1, min(LONGEST_PIECE, letters.shape[1]) + 1):
+        for size in range(1, min(self.longest, letters.shape[1]) + 1):
             width = letters.shape[1] - size + 1
-            sums = sums[:, :width] + codes[:, size - 1 :] * powers(LONGEST_PIECE)[size - 1]
+            sums = sums[:, :width] + codes[:, size - 1 :] * powers(size)[size - 1]
             out.append(self.find(mixed(sums.copy())))
         return out
 
@@ -86,7 +87,10 @@ def pieces_of(path: str) -> Pieces:
 
 
 def _distinct_words(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
-    """Distinct words as matrices of bytes with their numbers, the word at each place, and each text's first place."""
+    """Distinct words as matrices of bytes with their numbers, the word at each place, and each text's first place.
+
+    Words of similar length share a matrix, which ends each with a blank and fills it up with zeros.
+    """
     data, bounds = utf8(texts)
     data = data.copy()
     data[(data >= 65) & (data <= 90)] += 32
@@ -96,7 +100,8 @@ def _distinct_words(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]
     _, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
     starts, sizes = words.starts[first], (words.ends - words.starts)[first]
     groups, low = [], 0
-    for most in (6, 10, 16, LONGEST_WORD):
+    longest = int(sizes.max()) if len(sizes) else 0
+    for most in (6, 10, 16, SHORT_WORD, *(1 << k for k in range(6, longest.bit_length() + 1))):
         chosen = np.flatnonzero((sizes > low) & (sizes <= most))
         low = most
         if len(chosen):
@@ -104,11 +109,6 @@ def _distinct_words(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]
             letters = data[np.minimum(starts[chosen, None] + reach, len(data) - 1)]
             letters = np.where(reach < sizes[chosen, None], letters, np.where(reach == sizes[chosen, None], np.uint8(_END), np.uint8(0)))
             groups.append((letters, chosen))
-    for k in np.flatnonzero(sizes > LONGEST_WORD):  # very long words count as the product of their parts
-        run = data[starts[k] : starts[k] + sizes[k]]
-        padded = np.zeros(-(-(len(run) + 1) // LONGEST_WORD) * LONGEST_WORD, np.uint8)
-        padded[: len(run)], padded[len(run)] = run, _END
-        groups.append((padded.reshape(-1, LONGEST_WORD), np.full(len(padded) // LONGEST_WORD, k)))
     return groups, place, words.first
 
 
@@ -123,11 +123,47 @@ def _forward(found: list[np.ndarray], ends: np.ndarray, chances: np.ndarray) ->
     return sums
 
 
+def _long_words(letters: np.ndarray, ends: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed probability of all cuts of each long word, for each language.
+
+    Only the sums of the last few bytes are held, as multiples of the newest one, since the
+    probability of a long word is too small for a number.
+    """
+    rows, width = letters.shape
+    reach, names = pieces.longest, chances.shape[1]
+    recent = np.zeros((rows, reach, names))
+    recent[:, 0] = 1  # the sum up to the last byte, then those further back
+    total, out = np.zeros((rows, names)), np.zeros((rows, names))
+    stretch = max(1, _STRETCH_BYTES // rows)
+    for low in range(0, width, stretch):
+        early = max(0, low - reach + 1)  # pieces that end in this stretch may begin before it
+        found = pieces.in_words(letters[:, early : low + stretch])
+        places = np.arange(low, min(low + stretch, width)) + 1
+        endings = np.zeros((len(places), rows, reach), dtype=np.int32)
+        for size, beginning in enumerate(found, 1):
+            begins = places - size - early
+            endings[begins >= 0, :, size - 1] = beginning[:, begins[begins >= 0]].T
+        for place, ending in zip(places, endings):
+            step = (recent * chances[ending]).sum(1)
+            step[place > ends] = 1
+            total += np.log(step)
+            out[ends == place] = total[ends == place]
+            recent = np.concatenate([np.ones((rows, 1, names)), recent[:, :-1] / step[:, None]], axis=1)
+    return out
+
+
 def _learned(texts: pa.Array, pieces: Pieces, rounds: int) -> np.ndarray:
     """Probability of each piece, from the texts of one language."""
     groups, place, _ = _distinct_words(texts)
     often = np.bincount(place).astype(float) if len(place) else np.zeros(0)
-    ready = [(pieces.in_words(letters), (letters > 0).sum(1), often[chosen]) for letters, chosen in groups]
+    ready = []
+    for letters, chosen in groups:
+        if letters.shape[1] > SHORT_WORD + 1:  # learned from in parts
+            parts = -(-letters.shape[1] // SHORT_WORD)
+            letters = np.pad(letters, ((0, 0), (0, parts * SHORT_WORD - letters.shape[1]))).reshape(-1, SHORT_WORD)
+            chosen = np.repeat(chosen, parts)[letters[:, 0] > 0]
+            letters = letters[letters[:, 0] > 0]
+        ready.append((pieces.in_words(letters), (letters > 0).sum(1), often[chosen]))
     chances = np.full((pieces.count, 1), 1 / pieces.count)
     chances[0] = 0
     for _ in range(rounds):
@@ -155,7 +191,8 @@ def learn_languages(
     """Piece probabilities for each language that `lang` names.
 
     Learns from at most `most_rows` documents of each language, those with the smallest hashes
-    of their ids; each language is learned in a task of its own. Rows without language or text are left out.
+    of their ids; each language is learned in a task of its own. Rows without language or text are left
+    out. Words of over 31 bytes are learned from in parts of that length.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     rows = rows.where("lang is not null and text is not null")
@@ -194,8 +231,11 @@ def predict_languages(
         pieces = pieces_of(vocabulary)
         for letters, chosen in groups:
             ends = (letters > 0).sum(1)
+            if letters.shape[1] > SHORT_WORD + 1:
+                likely[chosen] = _long_words(letters, ends, pieces, table)
+                continue
             sums = _forward(pieces.in_words(letters), ends, table)[ends, np.arange(len(ends))]
-            np.add.at(likely, chosen, np.log(np.maximum(sums, 1e-300)))
+            likely[chosen] = np.log(np.maximum(sums, 1e-300))
         total = np.concatenate([np.zeros((1, len(names))), np.cumsum(likely[place], axis=0)]) if len(place) else np.zeros((1, len(names)))
         scores = total[first[1:]] - total[first[:-1]]
         shares = np.exp(scores - scores.max(1, keepdims=True))
