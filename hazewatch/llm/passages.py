@@ -14,10 +14,15 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from hazewatch import session
 from hazewatch.llm import slices
 from hazewatch.llm.text import Words, covered, rolling, strings, utf8
 
+_RESULT = ["n_words", "n_removed", "kept_text", "removed"]
+
 
 def _probe(table: pa.Table, window: int, buckets: int) -> tuple[pa.Table, Words, np.ndarray, slices.Fingerprints]:
     table = slices.in_order(table)
@@ -87,13 +92,19 @@ def remove_repeated_passages(
     Returns one row per input row: `doc_id` (under its own name), `n_words`, `n_removed`,
     `kept_text` (kept words joined by one space, or with `keep_layout` the text without the cut
     words and the white space after them), `removed` (maximal runs of cut words as pairs of
-    first word and count) and the columns named in `carry`; other columns are ignored.
+    first word and count) and the columns named in `carry`, with `_carried` added to a name that
+    the result has itself; other columns are ignored.
 
-    Null and empty texts have no words and give an empty `kept_text`. A null id counts as
-    smaller than all others; rows that repeat an id are ordered by text. Texts shorter than a window
-    lose nothing. An empty table gives an empty result. Copies of whole documents lose all
-    their words but in the first copy, if they have at least `window` words.
+    Ids may be of any type that has an order. Null and empty texts have no words and give an empty
+    `kept_text`. A null id counts as smaller than all others; rows that repeat an id are ordered by
+    text. Texts shorter than a window lose nothing. An empty table gives an empty result. Copies of whole
+    documents lose all their words but in the first copy, if they have at least `window` words.
     """
+    if not isinstance(docs.schema[doc_id].dataType, IntegralType):
+        row = F.struct(F.col(doc_id).alias("_id"), *carry).alias("_row")
+        numbered = _numbered(docs, doc_id).select("_number", F.col(text).alias("_text"), row)
+        found = remove_repeated_passages(numbered, "_number", "_text", window, ["_row"], keep_layout, slice_bytes)
+        return slices.with_carried(found.select(F.col("_row._id").alias("id"), *_RESULT, F.col("_row").alias("rest")), doc_id, _RESULT, carry)
     plan = slices.layout(docs, text, slice_bytes)
     buckets = plan.buckets
     dealt = slices.sliced(docs, plan, doc_id, text, carry)
@@ -161,14 +172,16 @@ def remove_repeated_passages(
         f"removed array<struct<first_word:long,n_words:long>>, rest {kinds['rest']}"
     )
     result = dealt.groupBy("slice").cogroup(firsts.groupBy("slice")).applyInArrow(cut, schema)
-    return result.select(
-        result["id"].alias(doc_id),
-        "n_words",
-        "n_removed",
-        "kept_text",
-        "removed",
-        *[result["rest"][name].alias(name) for name in carry],
-    )
+    return slices.with_carried(result, doc_id, _RESULT, carry)
+
+
+def _numbered(docs: DataFrame, doc_id: str) -> DataFrame:
+    """`docs` with `_number`, a whole number that ascends with the id, whatever its type; null for null."""
+    folder = session.work_dir(docs.sparkSession, "document_numbers")
+    ids = docs.select(F.col(doc_id).alias("_known")).where("_known is not null").distinct()
+    ids.orderBy("_known").withColumn("_number", F.monotonically_increasing_id()).write.parquet(folder)
+    numbers = docs.sparkSession.read.parquet(folder)
+    return docs.join(numbers, docs[doc_id] == numbers["_known"], "left").drop("_known")
 
 
 def _kept_text(words: Words, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

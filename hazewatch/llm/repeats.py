@@ -213,7 +213,8 @@ def remove_repeated_strings(
 
     Returns one row per input row: `doc_id` (under its own name), `n_bytes`, `n_removed`, `kept`
     (remaining bytes, which a cut may leave invalid as UTF-8), `removed` (maximal cut runs as
-    pairs of first byte and count) and the columns named in `carry`; other columns are ignored.
+    pairs of first byte and count) and the columns named in `carry`, with `_carried` added to a name
+    that the result has itself; other columns are ignored.
 
     Null and empty texts give empty bytes; texts shorter than `length` lose nothing. Repeated rows
     are copies of each other and lose everything if long enough. An empty table gives an empty result.
@@ -362,11 +363,4 @@ def remove_repeated_strings(
         f"removed array<struct<first_byte:long,n_bytes:long>>, rest {kinds['rest']}"
     )
     result = dealt.groupBy("slice").cogroup(judged.groupBy("slice")).applyInArrow(cut, schema)
-    return result.select(
-        result["id"].alias(doc_id),
-        "n_bytes",
-        "n_removed",
-        "kept",
-        "removed",
-        *[result["rest"][name].alias(name) for name in carry],
-    )
+    return slices.with_carried(result, doc_id, ["n_bytes", "n_removed", "kept", "removed"], carry)

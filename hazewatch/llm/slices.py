@@ -40,6 +40,8 @@ def layout(docs: DataFrame, text: str, slice_bytes: int) -> Layout:
 def sliced(docs: DataFrame, plan: Layout, doc_id: str, text: str, carry: Sequence[str]) -> DataFrame:
     """Columns slice, id, text and the carried ones as a struct `rest`."""
     rest = F.struct(*[F.col(name) for name in carry]) if carry else F.lit(None).cast("struct<none:int>")
+    # Cast to its own type with nulls allowed everywhere, which is how Python functions declare their results.
+    rest = rest.cast(docs.select(rest.alias("rest")).schema["rest"].dataType.simpleString())
     spread = F.xxhash64(F.coalesce(F.col(doc_id).cast("string"), F.col(text)))
     return docs.select(
         F.pmod(spread, F.lit(plan.slices)).cast("int").alias("slice"),
@@ -49,6 +51,13 @@ def sliced(docs: DataFrame, plan: Layout, doc_id: str, text: str, carry: Sequenc
     )
 
 
+def with_carried(result: DataFrame, doc_id: str, own: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The id, the result's `own` columns and the carried ones; those with a name already taken end in `_carried`."""
+    taken = {name.lower() for name in (doc_id, *own)}
+    names = [f"{name}_carried" if name.lower() in taken else name for name in carry]
+    return result.select(F.col("id").alias(doc_id), *own, *[result["rest"][name].alias(shown) for name, shown in zip(carry, names)])
+
+
 def in_order(table: pa.Table) -> pa.Table:
     """Rows by id (nulls first), then text: the order of arrival must not matter."""
     return table.sort_by([("id", "ascending"), ("text", "ascending")]) if table.num_rows > 1 else table
