@@ -22,8 +22,8 @@ COMMON_WORDS = {
     "de": ("der", "die", "das", "und", "ist", "von", "den", "mit", "zu", "im", "nicht", "ein", "eine", "auf", "dem", "sich", "des", "für", "als", "auch"),
     "es": ("el", "los", "las", "que", "y", "del", "se", "por", "con", "una", "su", "para", "es", "al", "lo", "como", "más", "pero", "sus", "no"),
 }
-# References kept in the query: the languages with the most documents.
-MOST_LANGUAGES = 50
+# References written into the query. Those of further languages are joined.
+LANGUAGES_IN_QUERY = 50
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("lower", "upper", "digit", "white", "symbol", "mark", "beyond_ascii")
@@ -114,18 +114,32 @@ def _histograms(counts: DataFrame) -> DataFrame:
     return counts.withColumn("characters", _shares([lower, *counted])).withColumn("vocabulary", _shares([*common, other]))
 
 
-def distance(shares: Column, reference: Sequence[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram and a fixed one."""
+def distance(shares: Column, reference: Sequence[float | Column]) -> Column:
+    """Jensen-Shannon distance (0 to 1) between a histogram and another, given by its shares."""
+
+    def part(share: Column, middle: Column) -> Column:
+        return F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0)
+
     terms = []
     for k, expected in enumerate(reference):
-        own = shares[k]
-        middle = (own + F.lit(expected)) / 2
-        terms.append(F.when(own > 0, own * F.log2(own / middle)).otherwise(0.0))
-        if expected > 0:
-            terms.append(F.lit(expected) * F.log2(F.lit(expected) / middle))
+        own, other = shares[k], expected if isinstance(expected, Column) else F.lit(expected)
+        middle = (own + other) / 2
+        terms.append(part(own, middle))
+        if isinstance(expected, Column):
+            terms.append(part(other, middle))
+        elif expected > 0:
+            terms.append(other * F.log2(other / middle))
     return F.sqrt(F.greatest(sum(terms[1:], terms[0]) / 2, F.lit(0.0)))
 
 
+def _nearest_of(judged: DataFrame, references: DataFrame) -> DataFrame:
+    """Per `row`, `further_distance`: from its characters to the nearest of many references."""
+    others = references.select(F.col("characters").alias("reference"))
+    expected = [F.col("reference")[k] for k in range(len(CHARACTER_CLASSES))]
+    pairs = judged.select("row", "characters").crossJoin(others)
+    return pairs.groupBy("row").agg(F.min(distance(F.col("characters"), expected)).alias("further_distance"))
+
+
 def quality_rules(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -145,15 +159,16 @@ def quality_rules(
     columns named in `carry`; other columns are ignored. A text is kept if it passes the base rules and
     neither distance exceeds its limit; texts under `least_judged` words have no distance to fail.
 
-    `lang` groups documents for the references; the fifty most frequent languages have one. It also says
-    which distances count: characters for these languages and where it is null, words only for languages
-    with a word list. All other texts have only the base rules to pass. Null texts count as empty and fail.
+    `lang` groups documents for the references: every language with a text of `least_judged` words has one.
+    It also says whether the distance by words counts, which it does only for languages with a word list.
+    Null texts count as empty and fail.
     Repeated rows are judged each. An empty table gives an empty result.
     """
-    folder = session.work_dir(docs.sparkSession, "quality_rules")
+    spark, folder = docs.sparkSession, session.work_dir(docs.sparkSession, "quality_rules")
     # The histograms are written too: the distances use each share many times.
-    _histograms(text_counts(docs, doc_id, text, [*carry, lang])).write.parquet(folder)
-    judged = docs.sparkSession.read.parquet(folder)
+    counted = _histograms(text_counts(docs, doc_id, text, [*carry, lang]))
+    counted.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/counts")
+    judged = spark.read.parquet(f"{folder}/counts")
 
     language = F.col(f"carried_{lang}")
     known = judged.where(language.isNotNull() & (F.col("words.n_words") >= least_judged))
@@ -162,7 +177,11 @@ def quality_rules(
         F.array(*[F.avg(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES))]).alias("characters"),
         F.array(*[F.avg(F.col("vocabulary")[k]) for k in range(len(COMMON_WORDS) + 1)]).alias("vocabulary"),
     )
-    references = {row["language"]: row for row in means.orderBy(F.desc("documents"), "language").limit(MOST_LANGUAGES).collect()}
+    means.write.parquet(f"{folder}/references")
+    means = spark.read.parquet(f"{folder}/references")
+    has_words = F.col("language").isin(*COMMON_WORDS)
+    first = means.orderBy(F.desc(has_words), F.desc("documents"), "language").limit(LANGUAGES_IN_QUERY)
+    references = {row["language"]: row for row in first.collect()}
     with_words = [name for name in references if name in COMMON_WORDS]
 
     def nearest(name: str, languages: Sequence[str]) -> Column:
@@ -171,9 +190,13 @@ def quality_rules(
 
     judged = judged.withColumn("character_distance", nearest("characters", list(references)))
     judged = judged.withColumn("word_distance", nearest("vocabulary", with_words))
+    further = means.where(~F.col("language").isin(*references))
+    if not further.isEmpty():
+        judged = judged.join(_nearest_of(judged, further), "row")
+        judged = judged.withColumn("character_distance", F.least("character_distance", "further_distance"))
     n_words, n_repeat_words = F.col("words.n_words"), F.col("words.n_repeat_words")
     base_failed = (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
-    far = (F.coalesce(language.isin(*references), F.lit(True)) & (F.col("character_distance") > most_characters)) | (
+    far = (F.col("character_distance") > most_characters) | (
         F.coalesce(language.isin(*with_words), F.lit(False)) & (F.col("word_distance") > most_words)
     )
     return judged.select(

@@ -50,3 +50,18 @@ def test_distance_equals_a_direct_calculation(spark):
     table = spark.createDataFrame([(p,), (q,)], "shares array<double>")
     first, second = [r[0] for r in table.select(rules.distance(table["shares"], q)).collect()]
     assert first == pytest.approx(math.sqrt(apart / 2)) and second == pytest.approx(0, abs=1e-7)
+
+
+def test_every_language_has_a_reference(spark):
+    # Invented: sixty languages of letters, and one of digits that fewer documents have.
+    rows = [(k, _texts(ENGLISH, 1, k)[0], f"x{k // 2}") for k in range(120)]
+    rng = random.Random(7)
+    numbers = [" ".join(str(rng.randint(1000, 9999)) for _ in range(120)) for _ in range(3)]
+    rows += [(200, numbers[0], "zz"), (201, numbers[1], None), (202, numbers[2], "x1")]
+    signs = " ".join("".join(rng.choice("#*$%&|<>") for _ in range(5)) for _ in range(120))
+    rows += [(203, signs, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
+    found = {r.doc_id: r for r in rules.quality_rules(docs).collect()}
+    assert len(found) == len(rows)
+    assert all(found[k].kept and found[k].character_distance < 0.1 for k in (200, 201, 202))
+    assert not found[203].kept and found[203].character_distance > 0.3
